@@ -77,13 +77,24 @@ def save_table(df: DataFrame, table: str, location: str | None = None) -> DataFr
     return df.sparkSession.table(table)
 
 
+def table_location(spark: SparkSession, table: str) -> str:
+    """Storage folder of a catalog table."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
+    return next(r["data_type"] for r in rows if r["col_name"] == "Location")
+
+
+def _partition_folder(value: str | None) -> str:
+    return f"{PARTITION_COLUMN}={value if value is not None else '__HIVE_DEFAULT_PARTITION__'}"
+
+
 def repair_partition_dates(spark: SparkSession, table: str) -> list[str | None]:
     """Move rows whose ``part_date`` is not the UTC day of their ``ts``.
 
     Only partitions that hold misfiled rows, and the partitions those rows
-    belong in, are rewritten. The new content of those partitions is staged in
-    the shared workspace first, because a table cannot be overwritten from a
-    scan of itself. Returns the rewritten partition values.
+    belong in, are rewritten; all others are left untouched. The new content of
+    those partitions is staged in the shared workspace first, because a table
+    cannot be overwritten from a scan of itself, and is then written with a
+    dynamic partition overwrite. Returns the rewritten partition values.
     """
     events = read_event_table(spark, table)
     misfiled = ~F.col(PARTITION_COLUMN).eqNullSafe(partition_date("ts"))
@@ -92,30 +103,30 @@ def repair_partition_dates(spark: SparkSession, table: str) -> list[str | None]:
         .select(F.col(PARTITION_COLUMN).alias("src"), partition_date("ts").alias("dst"))
         .distinct()
     )
-    # One row per pair of day partitions; bounded by the partition count, not the rows.
+    # One row per pair of day partitions: bounded by the partition count, not the rows.
     pairs = moves.collect()
-    touched = sorted({r["src"] for r in pairs} | {r["dst"] for r in pairs}, key=lambda v: (v is not None, v or ""))
+    touched = {r["src"] for r in pairs} | {r["dst"] for r in pairs}
     if not touched:
         return []
-    in_touched = F.col(PARTITION_COLUMN).isin([v for v in touched if v is not None])
+    named = [v for v in touched if v is not None]
+    in_touched = F.col(PARTITION_COLUMN).isin(named) if named else F.lit(False)
     if None in touched:
         in_touched = in_touched | F.col(PARTITION_COLUMN).isNull()
     staged_path = new_folder(spark, "repair-stage")
     to_storage_layout(events.where(in_touched)).write.parquet(staged_path)
     staged = spark.read.schema(TABLE_SCHEMA).parquet(staged_path)
-    kept = {r[PARTITION_COLUMN] for r in staged.select(PARTITION_COLUMN).distinct().collect()}
+    location = table_location(spark, table)
     (
-        staged.write.option("partitionOverwriteMode", "dynamic")
-        .insertInto(table, overwrite=True)
+        staged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(PARTITION_COLUMN)
+        .parquet(location)
     )
-    # Partitions left with no rows are overwritten with nothing.
-    empty = staged.limit(0)
-    for value in touched:
-        if value not in kept and value is not None:
-            empty.createOrReplaceTempView("_churnflow_empty")
-            spark.sql(
-                f"INSERT OVERWRITE TABLE {table} PARTITION ({PARTITION_COLUMN} = '{value}') "
-                f"SELECT {', '.join(f'`{c}`' for c in EVENT_COLUMNS)} FROM _churnflow_empty"
-            )
+    # Partitions whose rows all moved out are overwritten with no rows.
+    kept = {r[PARTITION_COLUMN] for r in staged.select(PARTITION_COLUMN).distinct().collect()}
+    empty = staged.limit(0).drop(PARTITION_COLUMN)
+    for value in touched - kept:
+        empty.write.mode("overwrite").parquet(f"{location.rstrip('/')}/{_partition_folder(value)}")
+    spark.catalog.recoverPartitions(table)
     spark.catalog.refreshTable(table)
-    return touched
+    return sorted(touched, key=lambda v: (v is not None, v or ""))
