@@ -284,28 +284,36 @@ def approx_page_box_stats(
 
 
 def feature_correlation(ft: DataFrame, cols: list[str]) -> DataFrame:
-    """Pearson correlation of every pair of columns, in one aggregation.
+    """Pearson correlation of every pair of columns.
 
-    Each pair uses the rows where both values are non-NULL; the coefficient is
-    NULL for fewer than two such rows or a constant column.
+    Each user contributes one row per pair, which is aggregated per pair with
+    a map-side partial step (a handful of moments per pair and task), so the
+    work grows with users times pairs and no task sees more than its own rows.
+    A pair uses the users where both values are non-NULL; the coefficient is
+    NULL for fewer than two such users or a constant column.
     """
     pairs = list(combinations(cols, 2))
-    aggs = []
+    items = []
     for i, (a, b) in enumerate(pairs):
         x, y = F.col(a).cast("double"), F.col(b).cast("double")
-        both = x.isNotNull() & y.isNotNull()
-        xb, yb = F.when(both, x), F.when(both, y)
-        aggs.append(
-            F.try_divide(F.covar_samp(xb, yb), F.stddev_samp(xb) * F.stddev_samp(yb)).alias(f"c{i}")
+        items.append(
+            F.struct(
+                F.lit(i).alias("pair"),
+                F.when(y.isNotNull(), x).alias("x"),
+                F.when(x.isNotNull(), y).alias("y"),
+            )
         )
-    wide = ft.agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(f"c{i}").alias("corr"))
-            for i, (a, b) in enumerate(pairs)
-        ]
+    long = ft.select(F.explode(F.array(*items)).alias("p")).select("p.*")
+    stats = long.groupBy("pair").agg(
+        F.try_divide(F.covar_samp("x", "y"), F.stddev_samp("x") * F.stddev_samp("y")).alias("corr")
     )
-    return wide.select(F.explode(rows).alias("r")).select("r.*").select(
+    names = F.array(
+        *[F.struct(F.lit(i).alias("pair"), F.lit(a).alias("col_a"), F.lit(b).alias("col_b"))
+          for i, (a, b) in enumerate(pairs)]
+    )
+    # The pair list is fixed by the columns; it has one row per pair.
+    grid = ft.sparkSession.range(1).select(F.explode(names).alias("n")).select("n.*")
+    return grid.join(F.broadcast(stats), on="pair", how="left").select(
         "col_a", "col_b",
         F.when(F.isnan("corr"), F.lit(None)).otherwise(F.col("corr")).cast("double").alias("corr"),
     )
