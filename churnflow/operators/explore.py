@@ -15,7 +15,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnflow.functions import churn_flag, days_between, device_family, location_region
+from churnflow.functions import churn_flag, days_between, device_family, event_date, location_region
 from churnflow.operators.events import user_churn
 from churnflow.operators.features import page_column
 from churnflow.schema import CHURN_PAGE, FEATURE_PAGES, check_feature_pages
@@ -193,9 +193,9 @@ def histogram(values: DataFrame, by: list[str], bins: int = 10) -> DataFrame:
     )
 
 
-def churn_group_histogram(ev: DataFrame, bins: int = 10) -> DataFrame:
-    """Histograms of tenure, sessions and mean items per user, by churn label."""
-    stats = per_user_churn_stats(ev)
+def churn_group_histogram(stats: DataFrame, bins: int = 10) -> DataFrame:
+    """Histograms of tenure, sessions and mean items per user, by churn label,
+    from :func:`per_user_churn_stats` (read three times: pass a stored table)."""
     metrics = {c: c for c in ("registered_days", "sessionid_count", "avg_iteminsession")}
     long = _melt(stats, ["churn_user"], metrics, "metric", "value")
     return histogram(long, ["metric", "churn_user"], bins).select(
@@ -212,11 +212,13 @@ def _page_count_long(counts: DataFrame, pages: list[str]) -> DataFrame:
 
 def box_stats(long: DataFrame, by: list[str], value: str = "cnt") -> DataFrame:
     """Exact quartiles (linear interpolation), IQR, 1.5 x IQR whiskers and outlier
-    counts of ``value`` per group.
+    counts of ``value`` per group, in two passes over ``long``.
 
     ``percentile`` keeps a count per distinct value, so its memory follows the
-    number of distinct values, not rows. The per-group fences are a small
-    table joined back to find the whiskers.
+    number of distinct values, not rows. The second pass joins the per-group
+    fences (one row per group) and finds the whiskers. A value lies outside
+    the whiskers exactly when it lies outside the fences, so outliers are
+    counted in the same pass. ``long`` is read twice: pass a stored table.
     """
     x = F.col(value)
     q = long.groupBy(*by).agg(
@@ -241,15 +243,10 @@ def box_stats(long: DataFrame, by: list[str], value: str = "cnt") -> DataFrame:
         .agg(
             F.min(F.when(x >= F.col("_lo"), x)).alias("whisker_low"),
             F.max(F.when(x <= F.col("_hi"), x)).alias("whisker_high"),
+            F.count_if((x < F.col("_lo")) | (x > F.col("_hi"))).alias("outliers"),
         )
     )
-    out = q.join(whiskers, on=by, how="left")
-    outside = (
-        long.join(F.broadcast(out.select(*by, "whisker_low", "whisker_high")), on=by)
-        .groupBy(*by)
-        .agg(F.count_if((x < F.col("whisker_low")) | (x > F.col("whisker_high"))).alias("outliers"))
-    )
-    return out.join(outside, on=by, how="left").select(
+    return q.join(whiskers, on=by, how="left").select(
         *by, "n", "q1", "median", "q3", "iqr",
         F.col("whisker_low").cast("double").alias("whisker_low"),
         F.col("whisker_high").cast("double").alias("whisker_high"),
@@ -257,10 +254,10 @@ def box_stats(long: DataFrame, by: list[str], value: str = "cnt") -> DataFrame:
     )
 
 
-def page_box_stats(ev: DataFrame, pages: list[str] = FEATURE_PAGES) -> DataFrame:
-    """Quartiles and whiskers of per-user page counts, churned versus retained."""
-    long = _page_count_long(page_counts(ev, pages), pages)
-    return box_stats(long, ["page", "churn_user"])
+def page_box_stats(counts: DataFrame, pages: list[str] = FEATURE_PAGES) -> DataFrame:
+    """Quartiles and whiskers of per-user page counts (the output of
+    :func:`page_counts`, best stored), churned versus retained."""
+    return box_stats(_page_count_long(counts, pages), ["page", "churn_user"])
 
 
 def approx_page_box_stats(
@@ -324,3 +321,64 @@ def numeric_feature_columns(ft: DataFrame, pages: list[str]) -> list[str]:
     base = ["registered_days", "avg_length", "avg_daily_session", "avg_daily_sess_cnt", "avg_daily_sess_dur"]
     return base + [page_column(p) for p in sorted(pages)]
 
+
+
+def daily_activity(ev: DataFrame) -> DataFrame:
+    """Per UTC day: active users, users with a paid-level event, sessions, events
+    and cancellation confirmations.
+
+    Three stacked aggregations (session, user-day, day), each combining
+    map-side, so a heavy user or a busy day never lands whole in one task.
+    """
+    is_cancel = F.col("page") == F.lit(CHURN_PAGE)
+    sessions = ev.groupBy(event_date("ts").alias("date"), "userid", "sessionid").agg(
+        F.count(F.lit(1)).alias("_events"),
+        F.max((F.col("level") == F.lit("paid")).cast("int")).alias("_paid"),
+        F.count_if(is_cancel).alias("_cancels"),
+    )
+    user_days = sessions.groupBy("date", "userid").agg(
+        F.count(F.lit(1)).alias("_sessions"),
+        F.sum("_events").alias("_events"),
+        F.max("_paid").alias("_paid"),
+        F.sum("_cancels").alias("_cancels"),
+    )
+    return user_days.groupBy("date").agg(
+        F.count(F.lit(1)).alias("active_users"),
+        F.coalesce(F.sum("_paid"), F.lit(0)).cast("bigint").alias("paid_users"),
+        F.sum("_sessions").cast("bigint").alias("sessions"),
+        F.sum("_events").cast("bigint").alias("events"),
+        F.sum("_cancels").cast("bigint").alias("cancellations"),
+    )
+
+
+def week_start(date: Column) -> Column:
+    """Monday of the ISO week of a date."""
+    return F.date_sub(date, (F.dayofweek(date) + 5) % 7)
+
+
+def retention_cohorts(ev: DataFrame) -> DataFrame:
+    """Users by sign-up week and by weeks since that week in which they were active.
+
+    A user's sign-up is their greatest registration; users without one are
+    left out. Events are first reduced to one row per user and active week;
+    the user's sign-up reaches those rows through a window that sees at most
+    one row per active week of that user.
+    """
+    weeks = ev.groupBy("userid", week_start(event_date("ts")).alias("week")).agg(
+        F.max("registration").alias("_reg")
+    )
+    weeks = weeks.withColumn("_user_reg", F.max("_reg").over(Window.partitionBy("userid")))
+    weeks = weeks.where(F.col("_user_reg").isNotNull()).select(
+        "userid",
+        week_start(event_date("_user_reg")).alias("cohort_week"),
+        "week",
+    )
+    weeks = weeks.withColumn("weeks_since", (F.datediff("week", "cohort_week") / 7).cast("int"))
+    active = weeks.groupBy("cohort_week", "weeks_since").agg(F.count(F.lit(1)).alias("users"))
+    sizes = weeks.select("cohort_week", "userid").distinct().groupBy("cohort_week").agg(
+        F.count(F.lit(1)).alias("cohort_users")
+    )
+    return active.join(sizes, on="cohort_week").select(
+        "cohort_week", "weeks_since", "cohort_users", "users",
+        (F.col("users") / F.col("cohort_users")).alias("retention"),
+    )

@@ -18,7 +18,7 @@ from churnflow.operators import events as E
 from churnflow.operators import explore as X
 from churnflow.operators import profile as P
 from churnflow.plans.features import feature_table
-from churnflow.plans.inputs import cleaned_events, feature_pages, stored_events
+from churnflow.plans.inputs import cleaned_events, feature_pages, stored_events, stored_result
 from churnflow.schema import (
     CATEGORICAL_EVENT_COLUMNS,
     CHURN_PAGE,
@@ -200,11 +200,14 @@ def page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_group_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return X.churn_group_histogram(cleaned_events(spark, data_dir))
+    stats = stored_result(X.per_user_churn_stats(cleaned_events(spark, data_dir)), "user-churn-stats")
+    return X.churn_group_histogram(stats)
 
 
 def page_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return X.page_box_stats(cleaned_events(spark, data_dir), feature_pages(spark, data_dir))
+    pages = feature_pages(spark, data_dir)
+    counts = stored_result(X.page_counts(cleaned_events(spark, data_dir), pages), "page-counts")
+    return X.page_box_stats(counts, pages)
 
 
 def approx_page_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,3 +222,13 @@ def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = feature_pages(spark, data_dir)
     ft = feature_table(spark, data_dir)
     return X.feature_correlation(ft, X.numeric_feature_columns(ft, pages))
+
+
+def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active users, paid users, sessions, events and cancellations per UTC day."""
+    return X.daily_activity(cleaned_events(spark, data_dir))
+
+
+def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users per sign-up week still active n weeks later."""
+    return X.retention_cohorts(cleaned_events(spark, data_dir))

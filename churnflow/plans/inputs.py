@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from churnflow.operators.events import clean_events
 from churnflow.schema import TABLE_SCHEMA, check_feature_pages
 from churnflow.sources.files import read_dataset
+from churnflow.sources.table import save_table
+from churnflow.sources.workspace import new_folder, unique_name
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -42,3 +44,9 @@ def feature_pages(spark: SparkSession, data_dir: str) -> list[str]:
     kinds = read_dataset(spark, data_dir, "page_kinds")
     rows = kinds.where(F.col("kind") == F.lit("feature")).select("page").distinct().collect()
     return check_feature_pages(sorted(r["page"] for r in rows))
+
+
+def stored_result(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate result to the shared workspace and scan it back,
+    so that jobs reading it several times compute it once."""
+    return save_table(df, unique_name(name), new_folder(df.sparkSession, name))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from churnflow.operators import ml
 from churnflow.operators.metrics import classification_metrics
 from churnflow.plans.features import build_feature_table, feature_table
-from churnflow.plans.inputs import feature_pages
+from churnflow.plans.inputs import feature_pages, stored_result
 from churnflow.schema import FEATURE_PAGES
 from churnflow.sources.table import save_table
 from churnflow.sources.workspace import new_folder, unique_name
@@ -30,8 +30,7 @@ def _persisted(df: DataFrame) -> DataFrame:
 
 def _saved(df: DataFrame, name: str) -> DataFrame:
     """Write a small result to the workspace and return a scan of it."""
-    spark = df.sparkSession
-    return save_table(df, unique_name(name), new_folder(spark, name))
+    return stored_result(df, name)
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
