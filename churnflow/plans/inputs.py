@@ -39,7 +39,7 @@ def feature_pages(spark: SparkSession, data_dir: str) -> list[str]:
     """Pages of kind ``feature`` in the page list, ordered by name.
 
     The page list is a fixed dimension table of a few dozen rows; its names
-    become feature columns, so they are read on the driver.
+    become feature columns, so they are read into the Spark driver.
     """
     kinds = read_dataset(spark, data_dir, "page_kinds")
     rows = kinds.where(F.col("kind") == F.lit("feature")).select("page").distinct().collect()

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating the result of a query over the stored
+"""SQL statements (DuckDB dialect) stating the result of a query over the stored
 tables, registered as views under their table names. Tests compare each query
 with its statement."""
 
@@ -11,5 +11,5 @@ def available() -> list[str]:
     return sorted(p.name[:-4] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql"))
 
 
-def reference_sql(name: str) -> str:
+def statement(name: str) -> str:
     return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")

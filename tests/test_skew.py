@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from churnflow.plans.features import build_user_features
 from churnflow.plans.exploration import enrich_events, users_by_level_churn
-from churnflow.plans.sql import reference_sql
+from churnflow.plans.sql import statement
 from churnflow.sources.workspace import new_folder
 
 
@@ -38,8 +38,8 @@ def _skewed_folder(spark, medium):
     return folder
 
 
-def test_heavy_account_results_match_reference(spark, medium):
+def test_heavy_account_results_match_statements(spark, medium):
     folder = _skewed_folder(spark, medium)
     for name, fn in [("build_user_features", build_user_features), ("enrich_events", enrich_events),
                      ("users_by_level_churn", users_by_level_churn)]:
-        assert compare(fn(spark, folder), folder, reference_sql(name)) == [], name
+        assert compare(fn(spark, folder), folder, statement(name)) == [], name
