@@ -41,18 +41,22 @@ def users_by(ev: DataFrame, dims: dict[str, Column], with_churn: bool = False) -
 
 
 def users_by_level_churn(ev: DataFrame) -> DataFrame:
+    """Distinct users per level and churn label."""
     return users_by(ev, {"level": F.col("level")}, with_churn=True)
 
 
 def users_by_gender_level(ev: DataFrame) -> DataFrame:
+    """Distinct users per gender and level."""
     return users_by(ev, {"gender": F.col("gender"), "level": F.col("level")})
 
 
 def users_by_device_level(ev: DataFrame) -> DataFrame:
+    """Distinct users per device family and level."""
     return users_by(ev, {"device": device_family("useragent"), "level": F.col("level")})
 
 
 def users_by_region_churn(ev: DataFrame) -> DataFrame:
+    """Distinct users per location region and churn label."""
     return users_by(ev, {"region": location_region("location")}, with_churn=True)
 
 
@@ -78,6 +82,7 @@ def approx_users_by(
 
 
 def approx_users_by_level_churn(ev: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Approximate distinct users per level and churn label."""
     return approx_users_by(ev, {"level": F.col("level")}, with_churn=True, rsd=rsd)
 
 
@@ -102,6 +107,7 @@ def per_user_churn_stats(ev: DataFrame) -> DataFrame:
 
 
 def tenure_by_churn(ev: DataFrame) -> DataFrame:
+    """Per user: churn label and whole days from sign-up to the last event."""
     return ev.groupBy("userid").agg(
         F.max(churn_flag("page")).cast("int").alias("churn_user"),
         days_between(F.max("ts"), F.max("registration")).cast("double").alias("registered_days"),
@@ -119,6 +125,7 @@ def sessions_by_churn(ev: DataFrame) -> DataFrame:
 
 
 def items_by_churn(ev: DataFrame) -> DataFrame:
+    """Per user: churn label and mean item-in-session counter."""
     return ev.groupBy("userid").agg(
         F.max(churn_flag("page")).cast("int").alias("churn_user"),
         F.avg("iteminsession").alias("avg_iteminsession"),

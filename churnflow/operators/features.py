@@ -33,6 +33,7 @@ USER_DAY_KEYS = ["userid", "date"]
 
 
 def page_column(page: str, prefix: str = "avg_daily_") -> str:
+    """Feature column name of a page, e.g. ``avg_daily_ThumbsUp``."""
     return f"{prefix}{page_token(page)}"
 
 
@@ -43,6 +44,7 @@ def _page_counts(pages: list[str]) -> list[Column]:
 
 
 def with_date(ev: DataFrame) -> DataFrame:
+    """Events with their UTC ``date``."""
     return ev.withColumn("date", event_date("ts"))
 
 

@@ -56,6 +56,7 @@ def _vec_col(c: str) -> str:
 
 
 def indexer(cats: list[str], handle_invalid: str = "keep") -> StringIndexer:
+    """Category indexers, most frequent label first; NULL and unseen values after the last."""
     return StringIndexer(
         inputCols=cats,
         outputCols=[_index_col(c) for c in cats],
@@ -65,6 +66,7 @@ def indexer(cats: list[str], handle_invalid: str = "keep") -> StringIndexer:
 
 
 def encoder(cats: list[str]) -> OneHotEncoder:
+    """One-hot encoders that drop the slot for NULL and unseen values."""
     return OneHotEncoder(
         inputCols=[_index_col(c) for c in cats],
         outputCols=[_vec_col(c) for c in cats],
@@ -121,6 +123,7 @@ def assign_split(ft: DataFrame, test: float = 0.2, seed: int = DEFAULT_SEED, key
 
 
 def split_users(ft: DataFrame, test: float = 0.2, seed: int = DEFAULT_SEED) -> tuple[DataFrame, DataFrame]:
+    """Training and test users of :func:`assign_split`."""
     s = assign_split(ft, test, seed)
     train = s.where(F.col("split") == "train").drop("bucket", "split")
     test_df = s.where(F.col("split") == "test").drop("bucket", "split")
@@ -128,24 +131,28 @@ def split_users(ft: DataFrame, test: float = 0.2, seed: int = DEFAULT_SEED) -> t
 
 
 def logistic_regression(max_iter: int = 100) -> LogisticRegression:
+    """Logistic regression without penalty."""
     return LogisticRegression(
         featuresCol=FEATURES, labelCol=LABEL, maxIter=max_iter, regParam=0.0, elasticNetParam=0.0
     )
 
 
 def random_forest(seed: int = DEFAULT_SEED, num_trees: int = 20, max_depth: int = 5) -> RandomForestClassifier:
+    """Seeded random forest."""
     return RandomForestClassifier(
         featuresCol=FEATURES, labelCol=LABEL, numTrees=num_trees, maxDepth=max_depth, seed=seed
     )
 
 
 def boosted_trees(seed: int = DEFAULT_SEED, rounds: int = 20, max_depth: int = 5, step: float = 0.1) -> GBTClassifier:
+    """Seeded gradient-boosted trees."""
     return GBTClassifier(
         featuresCol=FEATURES, labelCol=LABEL, maxIter=rounds, maxDepth=max_depth, stepSize=step, seed=seed
     )
 
 
 def churn_pipeline(train: DataFrame, classifier) -> Pipeline:
+    """Encoders and classifier as one pipeline, with column roles taken from ``train``."""
     cats, nums = feature_roles(train)
     return Pipeline(stages=[*encoder_stages(cats, nums), classifier])
 
@@ -156,14 +163,17 @@ def fit(train: DataFrame, classifier) -> PipelineModel:
 
 
 def train_lr(train: DataFrame) -> PipelineModel:
+    """Logistic regression with its encoders, fitted on training users."""
     return fit(train, logistic_regression())
 
 
 def train_rf(train: DataFrame, seed: int = DEFAULT_SEED) -> PipelineModel:
+    """Random forest with its encoders, fitted on training users."""
     return fit(train, random_forest(seed))
 
 
 def train_gbt(train: DataFrame, seed: int = DEFAULT_SEED) -> PipelineModel:
+    """Boosted trees with their encoders, fitted on training users."""
     return fit(train, boosted_trees(seed))
 
 
@@ -315,4 +325,5 @@ def save_model(model: PipelineModel, path: str) -> None:
 
 
 def load_model(path: str) -> PipelineModel:
+    """A model saved by :func:`save_model`."""
     return PipelineModel.load(path)

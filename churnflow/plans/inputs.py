@@ -13,6 +13,7 @@ from churnflow.sources.workspace import new_folder, unique_name
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of a table in a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -24,14 +25,17 @@ def stored_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaned_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored events of a known user and session."""
     return clean_events(stored_events(spark, data_dir))
 
 
 def topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw records of the event topic."""
     return read_dataset(spark, data_dir, "topic_records")
 
 
 def predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored churn scores of users by several models."""
     return read_dataset(spark, data_dir, "churn_predictions")
 
 

@@ -8,8 +8,10 @@ from importlib import resources
 
 
 def available() -> list[str]:
+    """Names of the queries that have a statement."""
     return sorted(p.name[:-4] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql"))
 
 
 def statement(name: str) -> str:
+    """The statement of a query."""
     return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")

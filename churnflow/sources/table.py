@@ -17,6 +17,7 @@ def to_storage_layout(df: DataFrame) -> DataFrame:
 
 
 def table_ddl_columns() -> str:
+    """Column list of the event table in DDL form."""
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in TABLE_SCHEMA.fields)
 
 
@@ -36,14 +37,22 @@ def create_event_table(
     )
 
 
-def append_events(df: DataFrame, table: str) -> None:
+def append_events(df: DataFrame, table: str, files_per_day: int | None = None) -> None:
     """Append events to the table, routing each row to the partition of its own day.
 
     Columns are matched by name through :func:`to_storage_layout`, so a batch
-    whose columns come in another order is never shifted. Each task writes its
-    rows straight into their day folders; no shuffle is needed for the append.
+    whose columns come in another order is never shifted. By default each task
+    writes its rows straight into their day folders with no shuffle, which is
+    right for batches that cover a day or two. For a batch spread over many
+    days, ``files_per_day`` first shuffles rows into that many hash buckets per
+    day, so each day gets about that many files and even a very large day is
+    written by many tasks.
     """
-    to_storage_layout(df).write.insertInto(table, overwrite=False)
+    out = to_storage_layout(df)
+    if files_per_day:
+        bucket = F.pmod(F.xxhash64("userid", "ts", "sessionid", "iteminsession"), F.lit(int(files_per_day)))
+        out = out.repartition(F.col(PARTITION_COLUMN), bucket)
+    out.write.insertInto(table, overwrite=False)
 
 
 def insert_stored_rows(df: DataFrame, table: str) -> None:
