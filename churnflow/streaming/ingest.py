@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from churnflow.schema import CHURN_PAGE, PARTITION_COLUMN, TABLE_COLUMNS, TABLE_SCHEMA
-from churnflow.sources.table import to_storage_layout
+from churnflow.sources.table import create_event_table, to_storage_layout
 from churnflow.sources.topic import decode_events
 
 BATCH_COLUMN = "batch_id"
@@ -46,14 +46,19 @@ def ingest_stream(
     checkpoint: str,
     trigger: dict | None = None,
     query_name: str | None = None,
+    table: str | None = None,
 ) -> StreamingQuery:
     """Land a stream of topic records in a day-partitioned Parquet folder.
 
     ``trigger`` takes the keyword of ``DataStreamWriter.trigger``, e.g.
     ``{"processingTime": "20 seconds"}`` or ``{"availableNow": True}``.
     Records per micro-batch are capped by the source (``max_offsets`` of
-    :func:`read_event_topic`).
+    :func:`read_event_topic`). With ``table``, the event table is created over
+    the target folder if absent; read the folder's path (for example with
+    :func:`read_event_path`) so that only committed batches are seen.
     """
+    if table:
+        create_event_table(raw.sparkSession, table, target)
     writer = (
         landed_events(raw)
         .writeStream.format("parquet")
