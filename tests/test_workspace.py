@@ -11,5 +11,8 @@ def test_workspace_folders_are_fresh_and_under_the_root(spark):
 
 
 def test_configured_checkpoint_folder_is_used(spark):
-    configured = spark.sparkContext.getCheckpointDir()
-    assert configured is None or shared_root(spark) == configured.rstrip("/")
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        assert shared_root(spark) == configured.rstrip("/")
+    else:
+        assert shared_root(spark).startswith(spark.sparkContext.getCheckpointDir().rsplit("/", 1)[0])
