@@ -368,24 +368,29 @@ def retention_cohorts(ev: DataFrame) -> DataFrame:
 
     A user's sign-up is their greatest registration; users without one are
     left out. Events are first reduced to one row per user and active week;
-    the user's sign-up reaches those rows through a window that sees at most
-    one row per active week of that user.
+    a window over those rows (at most one per active week of the user) gives
+    the user's sign-up and marks one row per user, so a single aggregation
+    yields both the active users per week and the cohort sizes.
     """
     weeks = ev.groupBy("userid", week_start(event_date("ts")).alias("week")).agg(
         F.max("registration").alias("_reg")
     )
-    weeks = weeks.withColumn("_user_reg", F.max("_reg").over(Window.partitionBy("userid")))
-    weeks = weeks.where(F.col("_user_reg").isNotNull()).select(
-        "userid",
-        week_start(event_date("_user_reg")).alias("cohort_week"),
+    per_user = Window.partitionBy("userid")
+    weeks = weeks.select(
         "week",
+        F.max("_reg").over(per_user).alias("_user_reg"),
+        (F.row_number().over(per_user.orderBy("week")) == 1).cast("int").alias("_first"),
+    ).where(F.col("_user_reg").isNotNull())
+    weeks = weeks.select(
+        week_start(event_date("_user_reg")).alias("cohort_week"),
+        (F.datediff("week", week_start(event_date("_user_reg"))) / 7).cast("int").alias("weeks_since"),
+        "_first",
     )
-    weeks = weeks.withColumn("weeks_since", (F.datediff("week", "cohort_week") / 7).cast("int"))
-    active = weeks.groupBy("cohort_week", "weeks_since").agg(F.count(F.lit(1)).alias("users"))
-    sizes = weeks.select("cohort_week", "userid").distinct().groupBy("cohort_week").agg(
-        F.count(F.lit(1)).alias("cohort_users")
-    )
-    return active.join(sizes, on="cohort_week").select(
-        "cohort_week", "weeks_since", "cohort_users", "users",
-        (F.col("users") / F.col("cohort_users")).alias("retention"),
+    cells = weeks.groupBy("cohort_week", "weeks_since").agg(
+        F.count(F.lit(1)).alias("users"), F.sum("_first").alias("_firsts")
     )
+    # One row per active week offset of a cohort reaches this window.
+    sizes = F.sum("_firsts").over(Window.partitionBy("cohort_week")).cast("bigint")
+    return cells.select(
+        "cohort_week", "weeks_since", sizes.alias("cohort_users"), "users",
+    ).withColumn("retention", F.col("users") / F.col("cohort_users"))

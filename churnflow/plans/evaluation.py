@@ -5,18 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from churnflow.operators import metrics as M
-from churnflow.plans.inputs import predictions
+from churnflow.plans.inputs import predictions, stored_result
 
 BY = ["model"]
 
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.distinct_scored(predictions(spark, data_dir), BY)
+    """Labelled predictions, each model and user once, stored for the passes
+    that read them more than once."""
+    return stored_result(M.distinct_scored(predictions(spark, data_dir), BY), "scored-users")
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy and weighted precision, recall and F1 of hard predictions per model."""
-    return M.classification_metrics(_scored(spark, data_dir), BY)
+    return M.classification_metrics(M.distinct_scored(predictions(spark, data_dir), BY), BY)
 
 
 def area_under_roc(spark: SparkSession, data_dir: str) -> DataFrame:
