@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,34 +97,56 @@ def _partition_folder(value: str | None) -> str:
     return f"{PARTITION_COLUMN}={value if value is not None else '__HIVE_DEFAULT_PARTITION__'}"
 
 
-def repair_partition_dates(spark: SparkSession, table: str) -> list[str | None]:
+def _read_stage(spark: SparkSession, stage: str) -> tuple[DataFrame, list[str | None]] | None:
+    """A complete stage written by an earlier run, or None."""
+    try:
+        marks = spark.read.parquet(f"{stage}/touched").collect()
+    except AnalysisException:
+        return None
+    return spark.read.schema(TABLE_SCHEMA).parquet(f"{stage}/rows"), [r["part_date"] for r in marks]
+
+
+def repair_partition_dates(spark: SparkSession, table: str, stage: str | None = None) -> list[str | None]:
     """Move rows whose ``part_date`` is not the UTC day of their ``ts``.
 
     Only partitions that hold misfiled rows, and the partitions those rows
     belong in, are rewritten; all others are left untouched. The new content of
-    those partitions is staged in the shared workspace first, because a table
-    cannot be overwritten from a scan of itself, and is then written with a
-    dynamic partition overwrite. Returns the rewritten partition values.
+    those partitions is first written to ``stage`` (a fresh workspace folder
+    when not given) together with the list of touched partitions, because a
+    table cannot be overwritten from a scan of itself. The stage is then
+    applied: one dynamic partition overwrite, then partitions whose rows all
+    moved out are overwritten with no rows. Every Spark write is atomic and
+    survives lost executors; if the application itself stops between the two
+    steps, calling again with the same ``stage`` re-applies the same content,
+    so no row is lost or doubled. Returns the rewritten partition values.
     """
-    events = read_event_table(spark, table)
-    misfiled = ~F.col(PARTITION_COLUMN).eqNullSafe(partition_date("ts"))
-    moves = (
-        events.where(misfiled)
-        .select(F.col(PARTITION_COLUMN).alias("src"), partition_date("ts").alias("dst"))
-        .distinct()
-    )
-    # One row per pair of day partitions: bounded by the partition count, not the rows.
-    pairs = moves.collect()
-    touched = {r["src"] for r in pairs} | {r["dst"] for r in pairs}
-    if not touched:
-        return []
-    named = [v for v in touched if v is not None]
-    in_touched = F.col(PARTITION_COLUMN).isin(named) if named else F.lit(False)
-    if None in touched:
-        in_touched = in_touched | F.col(PARTITION_COLUMN).isNull()
-    staged_path = new_folder(spark, "repair-stage")
-    to_storage_layout(events.where(in_touched)).write.parquet(staged_path)
-    staged = spark.read.schema(TABLE_SCHEMA).parquet(staged_path)
+    resumed = _read_stage(spark, stage) if stage else None
+    if resumed is None:
+        events = read_event_table(spark, table)
+        misfiled = ~F.col(PARTITION_COLUMN).eqNullSafe(partition_date("ts"))
+        moves = (
+            events.where(misfiled)
+            .select(F.col(PARTITION_COLUMN).alias("src"), partition_date("ts").alias("dst"))
+            .distinct()
+        )
+        # One row per pair of day partitions: bounded by the partition count, not the rows.
+        pairs = moves.collect()
+        touched = sorted(
+            {r["src"] for r in pairs} | {r["dst"] for r in pairs}, key=lambda v: (v is not None, v or "")
+        )
+        if not touched:
+            return []
+        stage = stage or new_folder(spark, "repair-stage")
+        named = [v for v in touched if v is not None]
+        in_touched = F.col(PARTITION_COLUMN).isin(named) if named else F.lit(False)
+        if None in touched:
+            in_touched = in_touched | F.col(PARTITION_COLUMN).isNull()
+        to_storage_layout(events.where(in_touched)).write.parquet(f"{stage}/rows")
+        # Written last: its presence marks the stage as complete.
+        spark.createDataFrame([(v,) for v in touched], "part_date string").write.parquet(f"{stage}/touched")
+        staged, touched = _read_stage(spark, stage)
+    else:
+        staged, touched = resumed
     location = table_location(spark, table)
     (
         staged.write.mode("overwrite")
@@ -131,11 +154,10 @@ def repair_partition_dates(spark: SparkSession, table: str) -> list[str | None]:
         .partitionBy(PARTITION_COLUMN)
         .parquet(location)
     )
-    # Partitions whose rows all moved out are overwritten with no rows.
     kept = {r[PARTITION_COLUMN] for r in staged.select(PARTITION_COLUMN).distinct().collect()}
     empty = staged.limit(0).drop(PARTITION_COLUMN)
-    for value in touched - kept:
+    for value in [v for v in touched if v not in kept]:
         empty.write.mode("overwrite").parquet(f"{location.rstrip('/')}/{_partition_folder(value)}")
     spark.catalog.recoverPartitions(table)
     spark.catalog.refreshTable(table)
-    return sorted(touched, key=lambda v: (v is not None, v or ""))
+    return touched
