@@ -37,3 +37,9 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recall and precision per model at every probability threshold."""
     return M.pr_curve(_scored(spark, data_dir), BY, "probability")
+
+
+def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily score summary per model: users, mean probability, predicted and observed churn rates."""
+    preds = predictions(spark, data_dir).dropDuplicates(["model", "userid"])
+    return M.score_distribution(preds, BY)
