@@ -1,8 +1,9 @@
 WITH ev AS (SELECT * EXCLUDE (part_date) FROM listen_log WHERE userid IS NOT NULL AND userid <> '' AND sessionid IS NOT NULL), uc AS (SELECT userid, CAST(max(CASE WHEN page = 'Cancellation Confirmation' THEN 1 ELSE 0 END) AS INTEGER) AS churn_user FROM ev GROUP BY userid),
 pages AS (SELECT page FROM page_kinds WHERE kind = 'feature'),
 cnts AS (SELECT userid, page, count(*) AS n FROM ev GROUP BY 1, 2),
-long AS (SELECT uc.userid, uc.churn_user, pages.page, CAST(coalesce(cnts.n, 0) AS DOUBLE) AS cnt
-  FROM uc CROSS JOIN pages LEFT JOIN cnts ON cnts.userid = uc.userid AND cnts.page = pages.page),
+grid AS (SELECT userid, churn_user, unnest((SELECT list(page) FROM pages)) AS page FROM uc),
+long AS (SELECT grid.userid, grid.churn_user, grid.page, CAST(coalesce(cnts.n, 0) AS DOUBLE) AS cnt
+  FROM grid LEFT JOIN cnts ON cnts.userid = grid.userid AND cnts.page = grid.page),
 q AS (SELECT page, churn_user, count(*) AS n, quantile_cont(cnt, 0.25) AS q1, quantile_cont(cnt, 0.5) AS median,
     quantile_cont(cnt, 0.75) AS q3 FROM long GROUP BY 1, 2),
 w AS (SELECT l.page, l.churn_user,
