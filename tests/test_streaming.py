@@ -84,3 +84,17 @@ def test_event_files_load_with_declared_schema(spark, small):
     nonblank = topic_records(spark, small).where(F.regexp_like(F.col("value").cast("string"), F.lit(r"\S")))
     assert loaded.count() == nonblank.count()
     assert loaded.exceptAll(decode_events(nonblank)).count() == 0
+
+
+def test_archive_replay_honours_starting_offsets(spark, small):
+    archive, target, cp = (new_folder(spark, n) for n in ("arch", "from-offset", "cp"))
+    records = topic_records(spark, small)
+    _append(records, archive)
+    start = {r["partition"]: r["m"] for r in records.groupBy("partition").agg(
+        (F.max("offset") - 9).alias("m")).collect()}
+    stream = read_topic_archive(spark, archive, 1, starting_offsets=start)
+    st.drain(stream.writeStream.format("parquet").option("path", target).option("checkpointLocation", cp)
+             .trigger(availableNow=True).start())
+    got = spark.read.parquet(target)
+    assert got.count() == 10 * len(start)
+    assert got.exceptAll(records.where(F.col("offset") >= start[got.first()["partition"]])).count() == 0
