@@ -293,27 +293,35 @@ def feature_correlation(ft: DataFrame, cols: list[str]) -> DataFrame:
     Each user contributes one row per pair, which is aggregated per pair with
     a map-side partial step (a handful of moments per pair and task), so the
     work grows with users times pairs and no task sees more than its own rows.
-    A pair uses the users where both values are non-NULL; the coefficient is
-    NULL for fewer than two such users or a constant column.
+    The pairs are generated by one lambda over constant index arrays, which
+    keeps the plan small whatever the number of columns. A pair uses the users
+    where both values are non-NULL; the coefficient is NULL for fewer than two
+    such users or a constant column.
     """
-    pairs = list(combinations(cols, 2))
-    items = []
-    for i, (a, b) in enumerate(pairs):
-        x, y = F.col(a).cast("double"), F.col(b).cast("double")
-        items.append(
-            F.struct(
-                F.lit(i).alias("pair"),
-                F.when(y.isNotNull(), x).alias("x"),
-                F.when(x.isNotNull(), y).alias("y"),
-            )
+    pairs = list(combinations(range(len(cols)), 2))
+    values = F.array(*[F.col(c).cast("double") for c in cols])
+    first = F.array(*[F.lit(i) for i, _ in pairs])
+    second = F.array(*[F.lit(j) for _, j in pairs])
+
+    def pair_row(k: Column) -> Column:
+        x = F.get(F.col("_v"), F.get(first, k))
+        y = F.get(F.col("_v"), F.get(second, k))
+        return F.struct(
+            k.alias("pair"), F.when(y.isNotNull(), x).alias("x"), F.when(x.isNotNull(), y).alias("y")
         )
-    long = ft.select(F.explode(F.array(*items)).alias("p")).select("p.*")
+
+    ids = F.sequence(F.lit(0), F.lit(len(pairs) - 1))
+    long = (
+        ft.select(values.alias("_v"))
+        .select(F.explode(F.transform(ids, pair_row)).alias("p"))
+        .select("p.*")
+    )
     stats = long.groupBy("pair").agg(
         F.try_divide(F.covar_samp("x", "y"), F.stddev_samp("x") * F.stddev_samp("y")).alias("corr")
     )
     names = F.array(
-        *[F.struct(F.lit(i).alias("pair"), F.lit(a).alias("col_a"), F.lit(b).alias("col_b"))
-          for i, (a, b) in enumerate(pairs)]
+        *[F.struct(F.lit(k).alias("pair"), F.lit(cols[i]).alias("col_a"), F.lit(cols[j]).alias("col_b"))
+          for k, (i, j) in enumerate(pairs)]
     )
     # The pair list is fixed by the columns; it has one row per pair.
     grid = ft.sparkSession.range(1).select(F.explode(names).alias("n")).select("n.*")
