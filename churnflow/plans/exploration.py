@@ -264,3 +264,10 @@ def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users per sign-up week still active n weeks later."""
     return X.retention_cohorts(cleaned_events(spark, data_dir))
+
+
+def level_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user, upgrades and downgrades between consecutive events."""
+    from churnflow.operators.transitions import level_changes as changes
+
+    return changes(cleaned_events(spark, data_dir))
