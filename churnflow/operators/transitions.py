@@ -75,3 +75,58 @@ def level_changes(ev: DataFrame, ranges: int | None = None) -> DataFrame:
         (F.sum("upgrades") + F.coalesce(F.sum("_up"), F.lit(0))).cast("bigint").alias("upgrades"),
         (F.sum("downgrades") + F.coalesce(F.sum("_down"), F.lit(0))).cast("bigint").alias("downgrades"),
     )
+
+
+def gap_sessions(ev: DataFrame, gap_minutes: float = 30.0, ranges: int | None = None) -> DataFrame:
+    """Per user: sessions rebuilt from gaps, i.e. runs of events in ``ts`` order
+    where no two consecutive events are more than ``gap_minutes`` apart, next to
+    the number of distinct session ids the service assigned.
+
+    Uses the same range-sorted layout as :func:`level_changes`: each task counts
+    session starts inside its range, and a start at a range boundary is taken
+    back when the previous range's last event of that user is within the gap.
+    Events with a NULL ``ts`` are skipped.
+    """
+    gap_ms = int(gap_minutes * 60_000)
+    schema = "userid string, part int, first_ts long, last_ts long, starts long, events long"
+
+    def fragments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        frames = [b for b in batches if len(b)]
+        if not frames:
+            return
+        df = pd.concat(frames, ignore_index=True)
+        new_user = df["userid"].ne(df["userid"].shift())
+        start = new_user | (df["ts"] - df["ts"].shift()).gt(gap_ms)
+        grouped = df.assign(start=start.astype("int64")).groupby("userid", sort=False)
+        out = pd.DataFrame(
+            {
+                "first_ts": grouped["ts"].first(),
+                "last_ts": grouped["ts"].last(),
+                "starts": grouped["start"].sum(),
+                "events": grouped["ts"].size(),
+            }
+        ).reset_index()
+        out.insert(1, "part", int(df["_part"].iloc[0]))
+        yield out[["userid", "part", "first_ts", "last_ts", "starts", "events"]]
+
+    spark = ev.sparkSession
+    n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keyed = ev.select("userid", "ts").where(F.col("ts").isNotNull())
+    ordered = keyed.repartitionByRange(n, "userid", "ts").sortWithinPartitions("userid", "ts")
+    pieces = ordered.withColumn("_part", F.spark_partition_id()).mapInPandas(fragments, schema)
+    # A user has at most one fragment per range, so this window stays small.
+    by_range = Window.partitionBy("userid").orderBy("part")
+    joined = (F.col("first_ts") - F.lag("last_ts").over(by_range)) <= F.lit(gap_ms)
+    stitched = pieces.select("userid", "starts", "events", F.coalesce(joined, F.lit(False)).cast("int").alias("_merge"))
+    rebuilt = stitched.groupBy("userid").agg(
+        (F.sum("starts") - F.sum("_merge")).cast("bigint").alias("gap_sessions"),
+        F.sum("events").cast("bigint").alias("events"),
+    )
+    per_session = ev.groupBy("userid", "sessionid").agg(F.count(F.lit(1)).alias("_n"))
+    assigned = per_session.groupBy("userid").agg(F.count("sessionid").alias("service_sessions"))
+    return rebuilt.join(assigned, on="userid", how="full_outer").select(
+        "userid",
+        F.coalesce("gap_sessions", F.lit(0)).cast("bigint").alias("gap_sessions"),
+        F.coalesce("service_sessions", F.lit(0)).cast("bigint").alias("service_sessions"),
+        F.coalesce("events", F.lit(0)).cast("bigint").alias("events"),
+    )

@@ -271,3 +271,10 @@ def level_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     from churnflow.operators.transitions import level_changes as changes
 
     return changes(cleaned_events(spark, data_dir))
+
+
+def sessions_by_gap(spark: SparkSession, data_dir: str, gap_minutes: float = 30.0) -> DataFrame:
+    """Per user, sessions rebuilt from 30-minute gaps next to the service's session ids."""
+    from churnflow.operators.transitions import gap_sessions
+
+    return gap_sessions(cleaned_events(spark, data_dir), gap_minutes)

@@ -46,3 +46,39 @@ def test_matches_brute_force_on_the_log(spark, medium):
     want = brute_force(ev.select("userid", "ts", "iteminsession", "level").toPandas())
     assert got == want
     assert sum(u + d for u, d in got.values()) > 0 or ev.where(F.col("level") == "paid").count() == 0
+
+
+def brute_force_sessions(pdf, gap_ms):
+    pdf = pdf[pdf["ts"].notna()].sort_values(["userid", "ts"], kind="mergesort")
+    out = {}
+    for user, g in pdf.groupby("userid"):
+        ts = list(g["ts"])
+        out[user] = 1 + sum(b - a > gap_ms for a, b in zip(ts, ts[1:]))
+    return out
+
+
+def test_gap_sessions_match_brute_force(spark, medium):
+    from churnflow.operators.transitions import gap_sessions
+    from churnflow.plans.inputs import cleaned_events
+
+    ev = cleaned_events(spark, medium)
+    pdf = ev.select("userid", "ts", "sessionid").toPandas()
+    want = brute_force_sessions(pdf, 30 * 60_000)
+    for ranges in (1, 7, 19):
+        rows = gap_sessions(ev, 30.0, ranges).collect()
+        assert {r["userid"]: r["gap_sessions"] for r in rows} == want, ranges
+    service = pdf.groupby("userid")["sessionid"].nunique().to_dict()
+    assert {r["userid"]: r["service_sessions"] for r in rows} == service
+    assert sum(r["events"] for r in rows) == len(pdf)
+
+
+def test_gap_sessions_split_at_range_boundaries(spark):
+    from churnflow.operators.transitions import gap_sessions
+
+    # Made-up rows: one heavy user with evenly spaced events and one long pause.
+    rows = [{"userid": "heavy", "sessionid": 1, "ts": i * 60_000} for i in range(2000)]
+    rows.append({"userid": "heavy", "sessionid": 2, "ts": 10**9})
+    ev = events(spark, rows)
+    for ranges in (1, 3, 11):
+        got = {r["userid"]: r["gap_sessions"] for r in gap_sessions(ev, 30.0, ranges).collect()}
+        assert got == {"heavy": 2}, ranges
