@@ -98,3 +98,22 @@ def test_archive_replay_honours_starting_offsets(spark, small):
     got = spark.read.parquet(target)
     assert got.count() == 10 * len(start)
     assert got.exceptAll(records.where(F.col("offset") >= start[got.first()["partition"]])).count() == 0
+
+
+def test_event_files_stream_like_a_batch_load(spark, small):
+    from churnflow.sources.files import read_event_files
+    from churnflow.sources.table import to_storage_layout as layout
+
+    files, target, cp = (new_folder(spark, n) for n in ("files", "landed-files", "cp"))
+    text = F.regexp_replace(F.col("value").cast("string"), r"^\s+|\s+$", "")
+    topic_records(spark, small).select(text.alias("value")).repartition(4).write.text(files)
+    stream = layout(read_event_files(spark, files, streaming=True, max_files_per_trigger=1))
+    query = (
+        stream.writeStream.format("parquet").partitionBy("part_date").option("path", target)
+        .option("checkpointLocation", cp).trigger(availableNow=True).start()
+    )
+    progress = st.drain(query)
+    assert len(progress) >= 4
+    landed = read_event_path(spark, target).select(*TABLE_COLUMNS)
+    batch = layout(read_event_files(spark, files))
+    assert landed.exceptAll(batch).count() == 0 and batch.exceptAll(landed).count() == 0
