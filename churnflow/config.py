@@ -2,8 +2,8 @@
 
 The library never changes settings of a running session; apply these when
 building one. Adaptive execution re-plans joins and shuffles at run time:
-it broadcasts a per-user table that turns out small, splits a heavy user's
-events across tasks in a join, and coalesces small shuffle partitions.
+it broadcasts a per-user table that turns out small, may split an oversized
+join partition (skew-join handling), and coalesces small shuffle partitions.
 """
 
 from __future__ import annotations

@@ -5,8 +5,8 @@ grouped aggregation, which combines map-side, and joined back on ``userid``.
 This replaces a window partitioned by user, which would pull every event of a
 heavy user (a shared account can hold a large share of the log) into one task.
 The join is a plain equi-join: adaptive execution turns it into a broadcast
-when the per-user side turns out small at run time and splits a skewed user's
-events across tasks otherwise.
+when the per-user side turns out small at run time; otherwise a heavy user's
+events share one sort-merge partition unless skew-join handling splits it.
 """
 
 from __future__ import annotations
