@@ -30,6 +30,8 @@ def word_class(is_word: Callable[[int], bool]) -> np.ndarray:
 NON_SPACE = word_class(lambda b: b != 0x20 and not 0x09 <= b <= 0x0D)
 #: ASCII letters and digits, and everything that is not ASCII.
 ALPHANUMERIC = word_class(lambda b: b >= 0x80 or chr(b).isalnum())
+#: Runs of ASCII punctuation.
+PUNCTUATION = word_class(lambda b: 0x20 < b < 0x7F and not chr(b).isalnum())
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -66,8 +68,11 @@ def slices(texts: pa.Array) -> Iterator[tuple[int, int, pa.Array]]:
         lo = hi
 
 
-def word_hashes(texts: pa.Array, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and where each text's words begin (one more than texts)."""
+def word_hashes(texts: pa.Array, table: np.ndarray, head: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and where each text's words begin (one more than texts).
+
+    With ``head``, only the first bytes of a word count, up to that number.
+    """
     column = texts.cast(pa.large_string()).fill_null("")
     ends = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
     if ends[0] == ends[-1]:
@@ -90,6 +95,8 @@ def word_hashes(texts: pa.Array, table: np.ndarray) -> tuple[np.ndarray, np.ndar
         cuts = cuts[cuts > 0] - 1
         last[cuts] = inside[cuts]
         begin, end = np.flatnonzero(first), np.flatnonzero(last) + 1
+        if head:
+            end = np.minimum(end, begin + head)
         up, down = _tables(hi - lo + 1)
         total = np.zeros(hi - lo + 1, U)
         np.cumsum(value.astype(U) * up[: hi - lo], out=total[1:])
