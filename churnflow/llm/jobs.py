@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnflow.llm.jaccard import similar_groups
+from churnflow.llm.leaks import find_leaks
+from churnflow.llm.mixing import mix_sources
+from churnflow.llm.quality import fit_quality, rate_quality
+from churnflow.llm.token_files import read_token_files, write_token_files
+from churnflow.sources.workspace import new_folder
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -14,3 +22,54 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the smallest id among the near copies it is linked to."""
     return similar_groups(table(spark, data_dir, "documents"), k=5, percent=80)
+
+
+def graded(labels: DataFrame) -> DataFrame:
+    """Reviewers' labels as one grade: 0 toxic, 1 poor, 2 good. Rows without a label have none."""
+    grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2)
+    return labels.select("doc_id", grade.alias("grade"))
+
+
+def rated_documents(spark: SparkSession, data_dir: str, docs: DataFrame | None = None) -> DataFrame:
+    """Documents with their expected grade and the probability of the highest one."""
+    stored = table(spark, data_dir, "documents")
+    return rate_quality(stored if docs is None else docs, fit_quality(stored, graded(table(spark, data_dir, "labels"))))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's expected grade, probability of being good, and whether it is kept."""
+    rated = rated_documents(spark, data_dir)
+    return rated.select("doc_id", "expected_grade", "top_probability", (F.col("top_probability") >= KEPT_FROM).alias("kept"))
+
+
+#: Good documents have a probability near 1; doubtful ones are kept.
+KEPT_FROM = 0.3
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold half or more of a benchmark item, with the matching tiles."""
+    return find_leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+#: Curated sources get three fifths of the words, and English half of each domain's.
+LEVELS = {"domain": "if(source = 'src0', 'crawl', 'curated')", "lang": "lang", "source": "source"}
+WEIGHTS = {("crawl",): 2.0, ("curated",): 3.0, ("crawl", "en"): 3.0, ("curated", "en"): 3.0}
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents the target mix takes, in which epoch, and their leaf of the source tree."""
+    return mix_sources(table(spark, data_dir, "documents"), LEVELS, WEIGHTS, epochs=2).drop("text")
+
+
+def tokenized(docs: DataFrame) -> DataFrame:
+    """Write documents as token files in the shared folder and return what the files hold."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        tokenizer = file.read()
+    folder = new_folder(docs.sparkSession, "token-files")
+    write_token_files(docs, tokenizer, folder)
+    return read_token_files(docs.sparkSession, folder)
+
+
+def token_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place, length and checksum of every document's token ids, read back from the files."""
+    return tokenized(table(spark, data_dir, "documents"))
