@@ -331,7 +331,8 @@ def similar_groups(docs: DataFrame, k: int = 5, percent: int = 80, id_col: str =
     visits = visits.join(parts, "cell").select("cell", F.pmod(F.xxhash64("sig"), "parts").cast("int").alias("part"), "sig", "doc_id", F.lit(False).alias("own"))
     wanted = own.union(visits).groupBy("doc_id").agg(F.collect_list(F.struct("cell", "part", "sig", "own")).alias("cells"))
     wanted = stored(wanted, "cells")
-    opened = rows.join(wanted, "doc_id").select("text", "cells").mapInArrow(_cell_sets(k), "cell long, part int, sig long, own boolean, tokens binary")
+    # The chosen documents grow with the table, so they are never broadcast.
+    opened = rows.join(wanted.hint("merge"), "doc_id").select("text", "cells").mapInArrow(_cell_sets(k), "cell long, part int, sig long, own boolean, tokens binary")
     links = opened.repartition("cell", "part").sortWithinPartitions("cell", "part", "sig").mapInArrow(_open(percent), "a long, b long")
 
     reach = components(links)

@@ -12,6 +12,7 @@ from churnflow.llm.leaks import find_leaks
 from churnflow.llm.mixing import mix_sources
 from churnflow.llm.quality import fit_quality, rate_quality
 from churnflow.llm.token_files import read_token_files, write_token_files
+from churnflow.llm.url_rules import judge_urls
 from churnflow.sources.workspace import new_folder
 
 
@@ -73,3 +74,13 @@ def tokenized(docs: DataFrame) -> DataFrame:
 def token_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place, length and checksum of every document's token ids, read back from the files."""
     return tokenized(table(spark, data_dir, "documents"))
+
+
+#: Hosts with their subdomains, beginnings of paths, and what becomes of such pages.
+URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"), ("com", "/fr/", "allow"), ("com", "/de/", "block")]
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each crawled page may be used, and by which rule."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return judge_urls(table(spark, data_dir, "pages"), rules, default="allow")

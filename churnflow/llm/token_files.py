@@ -11,9 +11,11 @@ less than zero stand for NULL.
 
 from __future__ import annotations
 
+import os
 import re
 import uuid
 import zlib
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,50 +27,56 @@ from pyspark.sql import functions as F
 _NO_ID = -(1 << 63)
 #: A single blank between two other characters: no token reaches across its left side.
 _CUT = re.compile(r"(?<=\S) (?=\S)")
-_CACHE_PIECES = 500_000
+#: A text without these is cut at every blank.
+_WIDE_GAP = re.compile(r"^ | $| \s|\s ")
+_KEPT_PIECES = 600_000
 
 
 class _Encoder:
-    """Encodes texts piece by piece; a piece met before isn't encoded again."""
+    """Encodes texts piece by piece. The first pieces met are remembered, up to a fixed number."""
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a Spark task has one core
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.clear()
-
-    def clear(self) -> None:
         self.place: dict[str, int] = {}
-        self.values, self.starts, self.lengths = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.values, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def _learn(self, pieces: list[str]) -> None:
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        lengths = np.array([len(i) for i in ids], np.int64)
-        starts = len(self.values) + np.cumsum(lengths) - lengths
+        values, lengths = [self.values], []
+        for lo in range(0, len(pieces), 4000):
+            ids = [e.ids for e in self.tokenizer.encode_batch_fast(pieces[lo : lo + 4000], add_special_tokens=False)]
+            lengths += map(len, ids)
+            values.append(np.fromiter(chain.from_iterable(ids), np.uint32))
         self.place.update(zip(pieces, range(len(self.place), len(self.place) + len(pieces))))
-        self.values = np.concatenate([self.values, *(np.array(i, np.uint32) for i in ids)])
-        self.starts, self.lengths = np.concatenate([self.starts, starts]), np.concatenate([self.lengths, lengths])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
+        self.values = np.concatenate(values)
+
+    def _forget(self, pieces: list[str]) -> None:
+        for piece in pieces:
+            del self.place[piece]
+        self.ends = self.ends[: len(self.place) + 1]
+        self.values = self.values[: self.ends[-1]]
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and the number of ids of each text."""
         pieces, counts = [], []
         for text in texts:
-            first, *rest = _CUT.split(text)
-            pieces.append(first)
-            pieces += [" " + piece for piece in rest]
-            counts.append(1 + len(rest))
-        new = list(dict.fromkeys(p for p in pieces if p not in self.place))
-        if len(self.place) + len(new) > _CACHE_PIECES:
-            self.clear()
-            new = list(dict.fromkeys(pieces))
+            own = _CUT.split(text) if _WIDE_GAP.search(text) else text.split(" ")
+            pieces.append(own[0])
+            pieces += [" " + piece for piece in own[1:]]
+            counts.append(len(own))
+        new = list(set(pieces).difference(self.place))
         if new:
             self._learn(new)
         at = np.fromiter(map(self.place.__getitem__, pieces), np.int64, len(pieces))
-        lengths = self.lengths[at]
-        ends = np.cumsum(lengths)
-        ids = self.values[np.repeat(self.starts[at] - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)]
-        last = np.cumsum(counts)
-        total = np.concatenate([[0], ends])
+        lengths = self.ends[at + 1] - self.ends[at]
+        total = np.concatenate([[0], np.cumsum(lengths)])
+        ids = self.values[np.repeat(self.ends[at] - total[:-1], lengths) + np.arange(total[-1])]
+        if len(self.place) > _KEPT_PIECES:
+            self._forget(new)
+        last = np.cumsum(counts, dtype=np.int64)
         return ids, total[last] - total[last - np.array(counts, np.int64)]
 
 
