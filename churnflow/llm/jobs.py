@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from churnflow.llm.jaccard import similar_groups
 from churnflow.llm.leaks import find_leaks
+from churnflow.llm.licenses import find_licenses
 from churnflow.llm.mixing import mix_sources
+from churnflow.llm.nearest import nearest_vectors
+from churnflow.llm.passages import repeated_passages
 from churnflow.llm.quality import fit_quality, rate_quality
 from churnflow.llm.token_files import read_token_files, write_token_files
 from churnflow.llm.url_rules import judge_urls
@@ -84,3 +87,18 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each crawled page may be used, and by which rule."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return judge_urls(table(spark, data_dir, "pages"), rules, default="allow")
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that each document names or quotes."""
+    return find_licenses(table(spark, data_dir, "documents"))
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return nearest_vectors(table(spark, data_dir, "embeddings"), "vec_id % 20 = 0", k=20)
+
+
+def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that an earlier document has as well."""
+    return repeated_passages(table(spark, data_dir, "documents"), words=50)
