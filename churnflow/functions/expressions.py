@@ -15,22 +15,31 @@ from churnflow.schema import CHURN_PAGE, DAY_MS
 
 # First token after the first "(", skipping blanks and ";" (e.g. "Windows", "Macintosh").
 DEVICE_PATTERN = r"^[^(]*\([\s;]*([^\s;(]+)"
+# 0001-01-01 and the end of 9999-12-31, UTC.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def event_time(ts: Column | str) -> Column:
-    """Epoch milliseconds -> timestamp truncated to whole seconds (an instant)."""
+def _in_calendar(ts: Column | str) -> Column:
+    """Epoch milliseconds within the years 1 to 9999; NULL for any other number."""
     c = _col(ts)
+    return F.when(c.between(FIRST_MS, LAST_MS), c)
+
+
+def event_time(ts: Column | str) -> Column:
+    """Epoch milliseconds -> timestamp truncated to whole seconds (an instant).
+    NULL outside the years 1 to 9999, as in every function of times here."""
+    c = _in_calendar(ts)
     seconds = ((c - F.pmod(c, F.lit(1000))).cast("long") / F.lit(1000)).cast("long")
     return F.timestamp_seconds(seconds)
 
 
 def event_date(ts: Column | str) -> Column:
     """Epoch milliseconds -> UTC calendar date."""
-    c = _col(ts)
+    c = _in_calendar(ts)
     days = ((c - F.pmod(c, F.lit(DAY_MS))).cast("long") / F.lit(DAY_MS)).cast("int")
     return F.date_from_unix_date(days)
 
@@ -52,7 +61,7 @@ def device_family(useragent: Column | str) -> Column:
 
 def days_between(later: Column | str, earlier: Column | str) -> Column:
     """Whole days from ``earlier`` to ``later`` (epoch ms), truncated toward zero."""
-    diff = (_col(later) - _col(earlier)).cast("long")
+    diff = (_in_calendar(later) - _in_calendar(earlier)).cast("long")
     # "%" keeps the dividend's sign, so this subtracts toward zero and divides exactly.
     whole = (diff - diff % F.lit(DAY_MS)) / F.lit(DAY_MS)
     return whole.cast("int")

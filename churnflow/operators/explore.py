@@ -340,13 +340,14 @@ def numeric_feature_columns(ft: DataFrame, pages: list[str]) -> list[str]:
 
 def daily_activity(ev: DataFrame) -> DataFrame:
     """Per UTC day: active users, users with a paid-level event, sessions, events
-    and cancellation confirmations.
+    and cancellation confirmations. Events without a time belong to no day.
 
     Three stacked aggregations (session, user-day, day), each combining
     map-side, so a heavy user or a busy day never lands whole in one task.
     """
     is_cancel = F.col("page") == F.lit(CHURN_PAGE)
-    sessions = ev.groupBy(event_date("ts").alias("date"), "userid", "sessionid").agg(
+    dated = ev.where(event_date("ts").isNotNull())
+    sessions = dated.groupBy(event_date("ts").alias("date"), "userid", "sessionid").agg(
         F.count(F.lit(1)).alias("_events"),
         F.max((F.col("level") == F.lit("paid")).cast("int")).alias("_paid"),
         F.count_if(is_cancel).alias("_cancels"),
@@ -387,8 +388,8 @@ def retention_cohorts(ev: DataFrame) -> DataFrame:
     weeks = weeks.select(
         "week",
         F.max("_reg").over(per_user).alias("_user_reg"),
-        (F.row_number().over(per_user.orderBy("week")) == 1).cast("int").alias("_first"),
-    ).where(F.col("_user_reg").isNotNull())
+        (F.row_number().over(per_user.orderBy(F.col("week").asc_nulls_last())) == 1).cast("int").alias("_first"),
+    ).where(F.col("_user_reg").isNotNull() & F.col("week").isNotNull())
     weeks = weeks.select(
         week_start(event_date("_user_reg")).alias("cohort_week"),
         (F.datediff("week", week_start(event_date("_user_reg"))) / 7).cast("int").alias("weeks_since"),

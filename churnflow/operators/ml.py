@@ -19,7 +19,7 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame, Window
@@ -151,15 +151,30 @@ def boosted_trees(seed: int = DEFAULT_SEED, rounds: int = 20, max_depth: int = 5
     )
 
 
+def fill_missing(train: DataFrame, nums: list[str]) -> SQLTransformer:
+    """Replaces a missing numeric feature by its mean over the training users,
+    so that every user gets a score. The values are saved with the model."""
+    means = train.agg(*[F.avg(c).alias(c) for c in nums]).first()
+    filled = ", ".join(f"coalesce(`{c}`, {means[c] or 0.0!r}D) AS `{c}`" for c in nums)
+    names = ", ".join(f"`{c}`" for c in nums)
+    return SQLTransformer(statement=f"SELECT * EXCEPT ({names}), {filled} FROM __THIS__")
+
+
 def churn_pipeline(train: DataFrame, classifier) -> Pipeline:
     """Encoders and classifier as one pipeline, with column roles taken from ``train``."""
     cats, nums = feature_roles(train)
-    return Pipeline(stages=[*encoder_stages(cats, nums), classifier])
+    return Pipeline(stages=[fill_missing(train, nums), *encoder_stages(cats, nums), classifier])
+
+
+def in_fixed_layout(train: DataFrame) -> DataFrame:
+    """The training users in partitions that depend on the data alone. Trees draw
+    their samples by partition, so the same users then give the same model."""
+    return train.repartition(4 + train.count() // 250_000, KEY).sortWithinPartitions(KEY)
 
 
 def fit(train: DataFrame, classifier) -> PipelineModel:
     """Fit encoders and classifier on the training users as one model."""
-    return churn_pipeline(train, classifier).fit(train)
+    return churn_pipeline(train, classifier).fit(in_fixed_layout(train))
 
 
 def train_lr(train: DataFrame) -> PipelineModel:

@@ -5,4 +5,4 @@ SELECT CAST(epoch_ms(ts) AS DATE) AS date,
   count(DISTINCT (userid, sessionid)) AS sessions,
   count(*) AS events,
   count(*) FILTER (WHERE page = 'Cancellation Confirmation') AS cancellations
-FROM ev GROUP BY 1
+FROM ev WHERE ts IS NOT NULL GROUP BY 1

@@ -41,3 +41,21 @@ def test_histogram_counts_every_value_once(spark):
     assert counts == {"g": 6, "h": 3}
     assert h.where("grp = 'h'").count() == 1
     assert h.where("grp = 'g' AND bin = 10").first()["count"] == 2
+
+
+def test_events_without_a_time_belong_to_no_day_or_week(spark):
+    from helpers import events
+
+    from churnflow.operators.explore import daily_activity, retention_cohorts
+
+    day = 86_400_000
+    ev = events(spark, [
+        {"userid": "1", "sessionid": 1, "ts": 4 * day, "registration": 4 * day, "level": "paid"},
+        {"userid": "1", "sessionid": 1, "ts": 12 * day, "registration": 4 * day, "level": "free"},
+        {"userid": "1", "sessionid": 2, "ts": None, "registration": 4 * day, "level": "free"},
+    ])
+    # 1970-01-05, a Monday, and 1970-01-13.
+    got = sorted((str(r.date), r.active_users, r.paid_users, r.sessions, r.events) for r in daily_activity(ev).collect())
+    assert got == [("1970-01-05", 1, 1, 1, 1), ("1970-01-13", 1, 0, 1, 1)]
+    got = sorted((str(r.cohort_week), r.weeks_since, r.cohort_users, r.users, r.retention) for r in retention_cohorts(ev).collect())
+    assert got == [("1970-01-05", 0, 1, 1, 1.0), ("1970-01-05", 1, 1, 1, 1.0)]

@@ -55,3 +55,11 @@ def test_churn_flag(spark):
     rows = [{"page": p} for p in ["Cancellation Confirmation", "Cancel", "cancellation confirmation", None]]
     got = [r[0] for r in events(spark, rows).select(fn.churn_flag("page")).collect()]
     assert got == [1, 0, 0, 0]
+
+
+def test_times_outside_the_calendar_are_null(spark):
+    from churnflow.functions.expressions import days_between, event_date, event_time, partition_date
+
+    df = spark.createDataFrame([(1760000000000000000,), (-(2**63),), (2**63 - 1,)], "ts long")
+    for r in df.select(event_time("ts"), event_date("ts"), partition_date("ts"), days_between("ts", F.lit(0))).collect():
+        assert list(r) == [None] * 4

@@ -99,3 +99,17 @@ def test_tuning_reports_a_grid_member(split):
     _, row = ml.tune_lr(train, test, reg=(0.0, 0.1), elastic_net=(0.0,), parallelism=2)
     r = row.first()
     assert r["reg_param"] in (0.0, 0.1) and 0.0 <= r["test_weighted_f1"] <= 1.0
+
+
+def test_users_without_a_registration_are_scored(ft, split):
+    some = F.when(F.col("userid") % 2 == 0, F.col("registered_days"))
+    gaps = ft.withColumn("registered_days", some)
+    scores = ml.score_users(ml.train_lr(split[0]), gaps)
+    assert scores.count() == ft.count() == scores.select("userid").distinct().count()
+    assert scores.where("probability is null or isnan(probability)").count() == 0
+
+
+def test_forest_does_not_depend_on_the_partition_layout(split):
+    train, test = split
+    runs = [ml.score_users(ml.train_rf(train.repartition(n)), test).select("userid", "probability") for n in (3, 8)]
+    assert {tuple(r) for r in runs[0].collect()} == {tuple(r) for r in runs[1].collect()}
