@@ -37,6 +37,8 @@ EVENT_FIELDS: list[tuple[str, str, T.DataType]] = [
 WIRE_NAMES = [w for w, _, _ in EVENT_FIELDS]
 EVENT_COLUMNS = [s for _, s, _ in EVENT_FIELDS]
 PARTITION_COLUMN = "part_date"
+#: Second partition column of the stored table: the append or micro-batch that wrote the row.
+LOAD_COLUMN = "load_id"
 TABLE_COLUMNS = EVENT_COLUMNS + [PARTITION_COLUMN]
 
 # Schema of one JSON message, as published on the topic.
@@ -47,6 +49,7 @@ EVENT_SCHEMA = T.StructType([T.StructField(s, t, True) for _, s, t in EVENT_FIEL
 TABLE_SCHEMA = T.StructType(
     EVENT_SCHEMA.fields + [T.StructField(PARTITION_COLUMN, T.StringType(), True)]
 )
+STORED_SCHEMA = T.StructType(TABLE_SCHEMA.fields + [T.StructField(LOAD_COLUMN, T.StringType(), True)])
 
 # Raw records as delivered by the message topic.
 TOPIC_RECORD_SCHEMA = T.StructType(

@@ -1,14 +1,26 @@
-"""The day-partitioned Parquet event table and saved result tables."""
+"""The day-partitioned Parquet event table and saved result tables.
+
+The event table has two partition columns: the UTC day of the event and the load
+that brought it. Every writer (batch append, stream, repair) overwrites only
+folders of its own load, so writers never disturb each other, and a load that is
+written again replaces itself. Readers see the event columns and the day.
+"""
 
 from __future__ import annotations
 
+import re
+import uuid
+from urllib.parse import unquote
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnflow.functions import partition_date
-from churnflow.schema import EVENT_COLUMNS, PARTITION_COLUMN, TABLE_SCHEMA
-from churnflow.sources.workspace import new_folder
+from churnflow.schema import EVENT_COLUMNS, LOAD_COLUMN, PARTITION_COLUMN, STORED_SCHEMA, TABLE_COLUMNS
+
+#: Folder name that Spark gives to a NULL partition value.
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
 def to_storage_layout(df: DataFrame) -> DataFrame:
@@ -17,61 +29,108 @@ def to_storage_layout(df: DataFrame) -> DataFrame:
     return df.select(*EVENT_COLUMNS, partition_date("ts").alias(PARTITION_COLUMN))
 
 
-def table_ddl_columns() -> str:
-    """Column list of the event table in DDL form."""
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in TABLE_SCHEMA.fields)
-
-
 def create_event_table(
     spark: SparkSession, table: str, location: str, replace: bool = False
 ) -> None:
-    """Create the event table at ``location``, partitioned by ``part_date``, if absent.
+    """Create the event table at ``location`` if absent, with the loads already stored there.
 
     ``replace`` first forgets an existing definition of the same name; its files
     stay where they are, so a fresh start should also use a fresh location.
     """
     if replace:
         spark.sql(f"DROP TABLE IF EXISTS {table}")
+    if spark.catalog.tableExists(table):
+        return
+    _replace_folders(spark.createDataFrame([], STORED_SCHEMA), location)  # makes sure that the folder exists
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in STORED_SCHEMA.fields)
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} ({table_ddl_columns()}) "
-        f"USING parquet PARTITIONED BY ({PARTITION_COLUMN}) LOCATION '{location}'"
+        f"CREATE TABLE IF NOT EXISTS {table} ({columns}) "
+        f"USING parquet PARTITIONED BY ({PARTITION_COLUMN}, {LOAD_COLUMN}) LOCATION '{location}'"
+    )
+    spark.catalog.recoverPartitions(table)
+
+
+def write_load(df: DataFrame, location: str, load_id: str, table: str | None = None) -> None:
+    """Write rows that carry their ``part_date`` as one load of the table at ``location``.
+
+    Writing the same rows again under the same ``load_id`` replaces them.
+    With ``table``, the new folders are made known to the catalog.
+    """
+    if not re.fullmatch(r"[\w.-]+", load_id, re.ASCII):
+        raise ValueError(f"a load id has only letters, digits, '_', '.' and '-': {load_id!r}")
+    _replace_folders(df.select(*TABLE_COLUMNS, F.lit(load_id).alias(LOAD_COLUMN)), location)
+    if table:
+        _register(df.sparkSession, table, location, load_id)
+
+
+def _replace_folders(rows: DataFrame, location: str) -> None:
+    """Overwrite exactly the ``(part_date, load_id)`` folders that ``rows`` have rows for."""
+    (
+        rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(PARTITION_COLUMN, LOAD_COLUMN)
+        .parquet(location)
     )
 
 
-def append_events(df: DataFrame, table: str, files_per_day: int | None = None) -> None:
+def _register(spark: SparkSession, table: str, location: str, load_id: str) -> None:
+    """Add the folders of one load to the catalog; other folders are not listed."""
+    folders = f"{location.rstrip('/')}/{PARTITION_COLUMN}=*/{LOAD_COLUMN}={load_id}"
+    try:
+        files = spark.read.schema(STORED_SCHEMA).option("basePath", location).parquet(folders).inputFiles()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return  # a load without rows has no folders
+    days = {unquote(re.search(f"/{PARTITION_COLUMN}=([^/]*)/", name)[1]) for name in files}
+    specs = " ".join(
+        f"PARTITION ({PARTITION_COLUMN}={'NULL' if day == NO_DAY else repr(day)}, {LOAD_COLUMN}='{load_id}')"
+        for day in sorted(days)
+    )
+    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {specs}")
+    spark.catalog.refreshTable(table)
+
+
+def append_events(
+    df: DataFrame, table: str, files_per_day: int | None = None, load_id: str | None = None
+) -> None:
     """Append events to the table, routing each row to the partition of its own day.
 
     Columns are matched by name through :func:`to_storage_layout`, so a batch
-    whose columns come in another order is never shifted. By default each task
-    writes its rows straight into their day folders with no shuffle, which is
-    right for batches that cover a day or two. For a batch spread over many
-    days, ``files_per_day`` first shuffles rows into that many hash buckets per
-    day, so each day gets about that many files and even a very large day is
-    written by many tasks.
+    whose columns come in another order is never shifted. Spark gathers small
+    days into few files and splits large ones over many tasks; ``files_per_day``
+    sets a number of hash buckets per day instead. Each call is a load of its
+    own and adds its rows. After a call that failed, calling again with the same
+    ``load_id`` leaves no row twice.
     """
     out = to_storage_layout(df)
     if files_per_day:
         bucket = F.pmod(F.xxhash64("userid", "ts", "sessionid", "iteminsession"), F.lit(int(files_per_day)))
         out = out.repartition(F.col(PARTITION_COLUMN), bucket)
-    out.write.insertInto(table, overwrite=False)
+    else:
+        out = out.hint("rebalance", PARTITION_COLUMN)
+    insert_stored_rows(out, table, load_id)
 
 
-def insert_stored_rows(df: DataFrame, table: str) -> None:
+def insert_stored_rows(df: DataFrame, table: str, load_id: str | None = None) -> None:
     """Append rows that already carry their ``part_date``, keeping it as it is."""
-    df.select(*EVENT_COLUMNS, PARTITION_COLUMN).write.insertInto(table, overwrite=False)
+    write_load(df, table_location(df.sparkSession, table), load_id or f"append-{uuid.uuid4().hex}", table)
 
 
 def read_event_table(spark: SparkSession, table: str) -> DataFrame:
     """Scan the event table as it stands, after refreshing its file listing so
     that files added by other writers are seen."""
-    spark.catalog.refreshTable(table)
-    return spark.table(table)
+    return read_event_path(spark, table_location(spark, table))
 
 
 def read_event_path(spark: SparkSession, path: str) -> DataFrame:
     """Scan a day-partitioned event folder with ``part_date`` kept as text."""
+    return _read_loads(spark, path).select(*TABLE_COLUMNS)
+
+
+def _read_loads(spark: SparkSession, path: str) -> DataFrame:
     spark.catalog.refreshByPath(path)
-    return spark.read.schema(TABLE_SCHEMA).parquet(path)
+    return spark.read.schema(STORED_SCHEMA).parquet(path)
 
 
 def save_table(df: DataFrame, table: str, location: str | None = None) -> DataFrame:
@@ -93,71 +152,43 @@ def table_location(spark: SparkSession, table: str) -> str:
     return next(r["data_type"] for r in rows if r["col_name"] == "Location")
 
 
-def _partition_folder(value: str | None) -> str:
-    return f"{PARTITION_COLUMN}={value if value is not None else '__HIVE_DEFAULT_PARTITION__'}"
-
-
-def _read_stage(spark: SparkSession, stage: str) -> tuple[DataFrame, list[str | None]] | None:
-    """A complete stage written by an earlier run, or None."""
-    try:
-        marks = spark.read.parquet(f"{stage}/touched").collect()
-    except AnalysisException:
-        return None
-    return spark.read.schema(TABLE_SCHEMA).parquet(f"{stage}/rows"), [r["part_date"] for r in marks]
-
-
-def repair_partition_dates(spark: SparkSession, table: str, stage: str | None = None) -> list[str | None]:
+def repair_partition_dates(spark: SparkSession, table: str) -> list[str | None]:
     """Move rows whose ``part_date`` is not the UTC day of their ``ts``.
 
-    Only partitions that hold misfiled rows, and the partitions those rows
-    belong in, are rewritten; all others are left untouched. The new content of
-    those partitions is first written to ``stage`` (a fresh workspace folder
-    when not given) together with the list of touched partitions, because a
-    table cannot be overwritten from a scan of itself. The stage is then
-    applied: one dynamic partition overwrite, then partitions whose rows all
-    moved out are overwritten with no rows. Every Spark write is atomic and
-    survives lost executors; if the application itself stops between the two
-    steps, calling again with the same ``stage`` re-applies the same content,
-    so no row is lost or doubled. Returns the rewritten partition values.
+    Only folders that hold misfiled rows are rewritten. Their misfiled rows are
+    first written to the right days, under a load named after the folder they
+    come from; then the folder is rewritten without them. A repair that stopped
+    in between shows the moved rows twice until it is called again: it then
+    writes the same folders again, so that no row is lost or doubled. Rows that
+    other writers add meanwhile are in folders of their own. Returns the days
+    that held misfiled rows.
     """
-    resumed = _read_stage(spark, stage) if stage else None
-    if resumed is None:
-        events = read_event_table(spark, table)
-        misfiled = ~F.col(PARTITION_COLUMN).eqNullSafe(partition_date("ts"))
-        moves = (
-            events.where(misfiled)
-            .select(F.col(PARTITION_COLUMN).alias("src"), partition_date("ts").alias("dst"))
-            .distinct()
-        )
-        # One row per pair of day partitions: bounded by the partition count, not the rows.
-        pairs = moves.collect()
-        touched = sorted(
-            {r["src"] for r in pairs} | {r["dst"] for r in pairs}, key=lambda v: (v is not None, v or "")
-        )
-        if not touched:
-            return []
-        stage = stage or new_folder(spark, "repair-stage")
-        named = [v for v in touched if v is not None]
-        in_touched = F.col(PARTITION_COLUMN).isin(named) if named else F.lit(False)
-        if None in touched:
-            in_touched = in_touched | F.col(PARTITION_COLUMN).isNull()
-        to_storage_layout(events.where(in_touched)).write.parquet(f"{stage}/rows")
-        # Written last: its presence marks the stage as complete.
-        spark.createDataFrame([(v,) for v in touched], "part_date string").write.parquet(f"{stage}/touched")
-        staged, touched = _read_stage(spark, stage)
-    else:
-        staged, touched = resumed
     location = table_location(spark, table)
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION_COLUMN)
-        .parquet(location)
+    events = _read_loads(spark, location)
+    right_day = partition_date("ts")
+    filed = F.col(PARTITION_COLUMN).eqNullSafe(right_day)
+    # One row for each folder with misfiled rows: bounded by the folders, not the rows.
+    folders = (
+        events.groupBy(PARTITION_COLUMN, LOAD_COLUMN)
+        .agg(F.count_if(~filed).alias("misfiled"), F.count_if(filed).alias("filed"))
+        .where("misfiled > 0")
+        .collect()
     )
-    kept = {r[PARTITION_COLUMN] for r in staged.select(PARTITION_COLUMN).distinct().collect()}
-    empty = staged.limit(0).drop(PARTITION_COLUMN)
-    for value in [v for v in touched if v not in kept]:
-        empty.write.mode("overwrite").parquet(f"{location.rstrip('/')}/{_partition_folder(value)}")
+    if not folders:
+        return []
+    # Made of partition columns alone, so that Spark reads only the folders named.
+    folder = F.concat_ws("/", F.coalesce(PARTITION_COLUMN, F.lit(NO_DAY)), LOAD_COLUMN)
+    touched = events.where(folder.isin([f"{r[PARTITION_COLUMN] or NO_DAY}/{r[LOAD_COLUMN]}" for r in folders]))
+    origin = F.concat_ws("-", LOAD_COLUMN, F.lit("from"), F.coalesce(PARTITION_COLUMN, F.lit("none")))
+    moved = touched.where(~filed).select(*EVENT_COLUMNS, right_day.alias(PARTITION_COLUMN), origin.alias(LOAD_COLUMN))
+    _replace_folders(moved, location)
+    # Spark writes all new files before it exchanges the folders it reads here.
+    _replace_folders(touched.where(filed), location)
+    nothing = spark.createDataFrame([], STORED_SCHEMA).select(*EVENT_COLUMNS)
+    for row in folders:
+        if not row["filed"]:
+            day = f"{PARTITION_COLUMN}={row[PARTITION_COLUMN] or NO_DAY}"
+            nothing.write.mode("overwrite").parquet(f"{location.rstrip('/')}/{day}/{LOAD_COLUMN}={row[LOAD_COLUMN]}")
     spark.catalog.recoverPartitions(table)
     spark.catalog.refreshTable(table)
-    return touched
+    return sorted({r[PARTITION_COLUMN] for r in folders}, key=lambda day: (day is not None, day or ""))

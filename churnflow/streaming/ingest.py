@@ -1,14 +1,10 @@
 """Structured Streaming jobs over the event topic.
 
-The landing job decodes each record, adds its day partition and appends the
-micro-batch to a day-partitioned Parquet folder. Two exactly-once designs:
-
-* :func:`ingest_stream` uses Spark's file sink. Its commit log
-  (``_spark_metadata``) lists the files of committed batches only, so a batch
-  retried after a failure never shows twice to readers of the folder's path.
-* :func:`ingest_batches` hands each decoded micro-batch and its id to a writer.
-  The default writer files a batch under ``(part_date, batch_id)`` and
-  overwrites exactly those partitions, so a replayed batch replaces its own rows.
+The landing job decodes each record, adds its day partition and writes the
+micro-batch into the event table as a load of its own, named after the stream and
+the batch id. A batch that runs again after a failure replaces its own rows, and
+the table may hold, and go on receiving, rows from other writers.
+:func:`ingest_batches` hands each decoded micro-batch and its id to any writer.
 
 Both resume from their checkpoint after a stop. Checkpoints record offsets, so
 a new checkpoint must go with a new target, or rows would be written twice.
@@ -18,18 +14,17 @@ Records arrive in any order; a late event lands in the partition of its own
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from churnflow.schema import CHURN_PAGE, PARTITION_COLUMN, TABLE_COLUMNS, TABLE_SCHEMA
-from churnflow.sources.table import create_event_table, to_storage_layout
+from churnflow.schema import CHURN_PAGE
+from churnflow.sources.table import create_event_table, to_storage_layout, write_load
 from churnflow.sources.topic import decode_events
 
-BATCH_COLUMN = "batch_id"
-
 
 def landed_events(raw: DataFrame) -> DataFrame:
     """Raw topic records -> stored event rows with their day partition."""
@@ -48,46 +43,33 @@ def ingest_stream(
     query_name: str | None = None,
     table: str | None = None,
 ) -> StreamingQuery:
-    """Land a stream of topic records in a day-partitioned Parquet folder.
+    """Land a stream of topic records in the event table stored at ``target``.
 
     ``trigger`` takes the keyword of ``DataStreamWriter.trigger``, e.g.
     ``{"processingTime": "20 seconds"}`` or ``{"availableNow": True}``.
     Records per micro-batch are capped by the source (``max_offsets`` of
     :func:`read_event_topic`). With ``table``, the event table is created over
-    the target folder if absent; read the folder's path (for example with
-    :func:`read_event_path`) so that only committed batches are seen.
+    the target folder if absent, and every batch is made known to the catalog.
     """
     if table:
         create_event_table(raw.sparkSession, table, target)
-    writer = (
-        landed_events(raw)
-        .writeStream.format("parquet")
-        .partitionBy(PARTITION_COLUMN)
-        .option("path", target)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
-    if query_name:
-        writer = writer.queryName(query_name)
-    return _trigger(writer, trigger).start()
+    return ingest_batches(raw, checkpoint, batch_writer(target, stream_id(checkpoint), table), trigger, query_name)
+
 
+def stream_id(checkpoint: str) -> str:
+    """A name for the stream that keeps its progress at ``checkpoint``, the same after every restart."""
+    return f"stream-{hashlib.sha256(checkpoint.rstrip('/').encode()).hexdigest()[:16]}"
 
-def batch_writer(target: str) -> Callable[[DataFrame, int], None]:
-    """A micro-batch writer that is idempotent on the batch id.
 
-    Rows go to ``part_date=<day>/batch_id=<id>`` folders and the write
-    overwrites only the partitions of this batch, so re-running a batch id
-    replaces that batch's rows and leaves every other batch alone.
+def batch_writer(target: str, stream: str, table: str | None = None) -> Callable[[DataFrame, int], None]:
+    """A micro-batch writer for the event table that is idempotent on the batch id.
+
+    Running a batch id of the same ``stream`` again replaces that batch's rows
+    and leaves every other row alone.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn(BATCH_COLUMN, F.lit(int(batch_id)).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PARTITION_COLUMN, BATCH_COLUMN)
-            .parquet(target)
-        )
+        write_load(batch, target, f"{stream}-{batch_id}", table)
 
     return write
 
@@ -97,6 +79,7 @@ def ingest_batches(
     checkpoint: str,
     write_batch: Callable[[DataFrame, int], None],
     trigger: dict | None = None,
+    query_name: str | None = None,
 ) -> StreamingQuery:
     """Decode each micro-batch and pass it with its batch id to ``write_batch``."""
     writer = (
@@ -104,12 +87,15 @@ def ingest_batches(
         .writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
     )
+    if query_name:
+        writer = writer.queryName(query_name)
     return _trigger(writer, trigger).start()
 
 
-def read_batch_table(spark: SparkSession, target: str) -> DataFrame:
-    """The event rows written by :func:`batch_writer`, without the batch column."""
-    return spark.read.schema(TABLE_SCHEMA).parquet(target).select(*TABLE_COLUMNS)
+def print_batch(batch: DataFrame, batch_id: int) -> None:
+    """Print every row of a micro-batch in full, as JSON, holding one partition at a time."""
+    for row in batch.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).toLocalIterator():
+        print(row[0], flush=True)
 
 
 def tap_stream(
@@ -124,9 +110,8 @@ def tap_stream(
     ``sink`` is ``console`` for a live look or ``memory`` (with
     ``query_name``) to keep the shown rows in a queryable table.
     """
-    writer = decoded.writeStream.format(sink).outputMode("append")
-    if sink == "console":
-        writer = writer.option("truncate", "false").option("numRows", 1_000_000)
+    writer = decoded.writeStream.outputMode("append")
+    writer = writer.foreachBatch(print_batch) if sink == "console" else writer.format(sink)
     if query_name:
         writer = writer.queryName(query_name)
     if checkpoint:

@@ -3,11 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from churnflow.plans.inputs import topic_records
-from churnflow.schema import TABLE_COLUMNS
-from churnflow.sources.table import read_event_path, to_storage_layout
+from churnflow.plans.inputs import stored_events, topic_records
+from churnflow.schema import EVENT_COLUMNS, EVENT_SCHEMA, TABLE_COLUMNS, TOPIC_RECORD_SCHEMA
+from churnflow.sources.table import (
+    append_events, create_event_table, read_event_path, read_event_table, to_storage_layout,
+)
 from churnflow.sources.topic import decode_events, read_topic_archive
-from churnflow.sources.workspace import new_folder
+from churnflow.sources.workspace import new_folder, unique_name
 from churnflow.streaming import ingest as st
 
 
@@ -43,21 +45,48 @@ def test_landing_resumes_without_loss_or_repeats(spark, small, batch_rows):
     assert landed.exceptAll(batch_rows).count() == 0 and batch_rows.exceptAll(landed).count() == 0
 
 
-def test_batch_writer_replaces_a_replayed_batch(spark, small, batch_rows):
-    archive, target, cp = (new_folder(spark, n) for n in ("arch", "batches", "cp"))
+def _same(left, right):
+    return left.exceptAll(right).count() == 0 and right.exceptAll(left).count() == 0
+
+
+def test_stream_and_batches_share_one_table(spark, small, batch_rows):
+    archive, target, cp = (new_folder(spark, n) for n in ("arch", "shared", "cp"))
+    name = unique_name("shared_events")
+    create_event_table(spark, name, target)
+    history = stored_events(spark, small).select(*EVENT_COLUMNS)
+    append_events(history, name)
     for part in _archive_parts(spark, small, 2):
         _append(part, archive)
-        st.drain(st.ingest_batches(read_topic_archive(spark, archive, 2), cp, st.batch_writer(target), {"availableNow": True}))
-    landed = st.read_batch_table(spark, target)
-    assert landed.exceptAll(batch_rows).count() == 0 and batch_rows.exceptAll(landed).count() == 0
+        st.drain(st.ingest_stream(read_topic_archive(spark, archive, 2), target, cp, {"availableNow": True}, table=name))
+        append_events(history, name)
+    want = batch_rows.union(to_storage_layout(history.union(history).union(history)))
+    assert _same(read_event_table(spark, name), want)
+    assert _same(read_event_path(spark, target), want)
+    assert _same(spark.table(name).select(*TABLE_COLUMNS), want)
     # Running batch 0 again, as after a failure, replaces its rows.
-    write = st.batch_writer(target)
-    replay = spark.read.schema("ts bigint").parquet(target).limit(0)
-    assert replay.count() == 0
-    first_batch = spark.read.parquet(target).where("batch_id = 0").drop("batch_id")
-    first_rows = first_batch.select(*TABLE_COLUMNS).collect()
-    write(spark.createDataFrame(first_rows, first_batch.select(*TABLE_COLUMNS).schema), 0)
-    assert st.read_batch_table(spark, target).count() == batch_rows.count()
+    load = f"{st.stream_id(cp)}-0"
+    stored = spark.read.parquet(target).where(F.col("load_id") == load)
+    first = spark.createDataFrame(stored.select(*EVENT_COLUMNS).collect(), EVENT_SCHEMA)
+    assert first.count() > 0
+    st.batch_writer(target, st.stream_id(cp), name)(to_storage_layout(first), 0)
+    assert _same(read_event_table(spark, name), want)
+
+
+def test_time_outside_the_calendar_lands_without_a_day(spark):
+    archive, target, cp = (new_folder(spark, n) for n in ("arch", "odd-time", "cp"))
+    values = ['{"ts":1760000000000000000}', '{"ts":1760000000000}', "{"]
+    rows = [("events", 0, i, None, v.encode(), None) for i, v in enumerate(values)]
+    spark.createDataFrame(rows, TOPIC_RECORD_SCHEMA).write.parquet(archive)
+    st.drain(st.ingest_stream(read_topic_archive(spark, archive, 1), target, cp, {"availableNow": True}))
+    got = {(r["ts"], r["part_date"]) for r in read_event_path(spark, target).collect()}
+    assert got == {(1760000000000000000, None), (1760000000000, "20251009"), (None, None)}
+
+
+def test_console_tap_prints_every_row(spark, capsys):
+    made = spark.range(3000).withColumn("page", F.lit(None).cast("string"))
+    st.print_batch(made, 0)
+    lines = capsys.readouterr().out.splitlines()
+    assert len(lines) == 3000 and lines[0] == '{"id":0,"page":null}'
 
 
 def test_cancellations_stream_and_tap(spark, small):
