@@ -5,8 +5,8 @@ grouped aggregation, which combines map-side, and joined back on ``userid``.
 This replaces a window partitioned by user, which would pull every event of a
 heavy user (a shared account can hold a large share of the log) into one task.
 The join is a plain equi-join: adaptive execution turns it into a broadcast
-when the per-user side turns out small at run time; otherwise a heavy user's
-events share one sort-merge partition unless skew-join handling splits it.
+when the per-user side turns out small at run time, and otherwise splits the
+partition of a heavy user.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from churnflow.functions import churn_flag, days_between, event_date, event_time
 from churnflow.schema import CHURN_PAGE, EVENT_COLUMNS, PARTITION_COLUMN
+from churnflow.sources.workspace import stored
 
 
 def is_clean() -> Column:
@@ -90,40 +91,14 @@ def user_churn(ev: DataFrame) -> DataFrame:
     return ev.groupBy("userid").agg(F.max(churn_flag("page")).alias("churn_user"))
 
 
-def heavy_users(ev: DataFrame, share: float = 0.01) -> DataFrame:
-    """Users holding more than ``share`` of all events: at most ``1 / share`` rows."""
-    counts = ev.groupBy("userid").agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).first()[0] or 0
-    return counts.where(F.col("_n") > F.lit(share * total)).select("userid")
-
-
-def attach_user_features(
-    ev: DataFrame, per_user: DataFrame, salt_buckets: int = 0, heavy_share: float = 0.01
-) -> DataFrame:
+def attach_user_features(ev: DataFrame, per_user: DataFrame) -> DataFrame:
     """Left equi-join of a one-row-per-user table onto events; keeps every event.
 
-    With ``salt_buckets`` > 1, users holding more than ``heavy_share`` of the
-    events (at most ``1 / heavy_share`` of them, so their list is broadcast)
-    have their events spread over that many buckets by a hash of the event,
-    and their per-user row is repeated once per bucket. Each event still meets
-    exactly one per-user row, and no join partition holds all of a heavy
-    user's events.
+    The per-user table is stored first. Spark splits the events of a heavy user
+    over several tasks only if both sides of the join come straight from a
+    shuffle, not from an aggregation.
     """
-    if salt_buckets <= 1:
-        return ev.join(per_user, on="userid", how="left")
-    k = int(salt_buckets)
-    heavy = F.broadcast(heavy_users(ev, heavy_share).withColumn("_heavy", F.lit(True)))
-    events = ev.join(heavy, on="userid", how="left").select(
-        *ev.columns,
-        F.when(F.col("_heavy"), F.pmod(F.xxhash64(*ev.columns), F.lit(k))).otherwise(F.lit(0)).alias("_salt"),
-    )
-    users = per_user.join(heavy, on="userid", how="left").select(
-        *per_user.columns,
-        F.explode(
-            F.when(F.col("_heavy"), F.sequence(F.lit(0), F.lit(k - 1))).otherwise(F.array(F.lit(0)))
-        ).alias("_salt"),
-    )
-    return events.join(users, on=["userid", "_salt"], how="left").drop("_salt")
+    return ev.join(stored(per_user, "per-user"), on="userid", how="left")
 
 
 def label_churn(ev: DataFrame) -> DataFrame:

@@ -66,19 +66,19 @@ def approx_users_by(
     """Approximate distinct users per cell with HyperLogLog++ sketches.
 
     Sketches merge map-side, so memory per cell is fixed whatever the number
-    of users. The estimate is kept between 1 and the cell's row count. The churn
-    label, when asked for, comes from a per-user aggregate joined onto events.
+    of users. The estimate is kept between 1 and the cell's row count. For the
+    churn label, events are first reduced to one row per user and cell.
     """
-    base = ev
-    keys = [v.alias(k) for k, v in dims.items()]
+    keys = list(dims)
+    cells = ev.select("userid", "page", *[v.alias(k) for k, v in dims.items()])
+    rows = F.count(F.lit(1))
     if with_churn:
-        base = ev.join(user_churn(ev), on="userid", how="left")
-        keys.append(F.col("churn_user").cast("int").alias("churn_user"))
+        cells = cells.groupBy("userid", *keys).agg(F.max(churn_flag("page")).alias("_c"), rows.alias("_rows"))
+        cells = cells.withColumn("churn_user", F.max("_c").over(Window.partitionBy("userid")).cast("int"))
+        keys.append("churn_user")
+        rows = F.sum("_rows")
     est = F.approx_count_distinct("userid", rsd)
-    rows = F.count(F.lit(1))
-    return base.groupBy(*keys).agg(
-        F.least(F.greatest(est, F.lit(1)), rows).cast("bigint").alias("users")
-    )
+    return cells.groupBy(*keys).agg(F.least(F.greatest(est, F.lit(1)), rows).cast("bigint").alias("users"))
 
 
 def approx_users_by_level_churn(ev: DataFrame, rsd: float = 0.01) -> DataFrame:

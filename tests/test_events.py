@@ -74,7 +74,7 @@ def test_dedup_is_idempotent(spark, odd):
     assert once.count() == E.dedup_events(once).count() == once.distinct().count()
 
 
-def test_salted_join_matches_plain_join(spark, medium):
+def test_attached_features_match_plain_join(spark, medium):
     from pyspark.sql import functions as F
 
     from churnflow.plans.inputs import cleaned_events
@@ -83,8 +83,7 @@ def test_salted_join_matches_plain_join(spark, medium):
     # Made-up skew: a third of the events moved onto one account.
     ev = base.withColumn("userid", F.when(F.xxhash64("ts", "page") % 3 == 0, F.lit("hot")).otherwise(F.col("userid")))
     per_user = E.user_activity(ev)
-    plain = E.attach_user_features(ev, per_user)
-    salted = E.attach_user_features(ev, per_user, salt_buckets=8)
-    assert salted.count() == ev.count()
-    assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
-    assert [r["userid"] for r in E.heavy_users(ev, 0.2).collect()] == ["hot"]
+    plain = ev.join(per_user, "userid", "left")
+    attached = E.attach_user_features(ev, per_user)
+    assert attached.count() == ev.count()
+    assert attached.exceptAll(plain).count() == 0 and plain.exceptAll(attached).count() == 0

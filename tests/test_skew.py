@@ -1,10 +1,13 @@
 """A user holding a third of all events: results stay whole and exact."""
 
+import pytest
 from oracle import compare
 from pyspark.sql import functions as F
 
 from churnflow.plans.features import build_user_features
-from churnflow.plans.exploration import enrich_events, users_by_level_churn
+from churnflow.plans.exploration import (
+    attach_user_features, churned_so_far, enrich_events, label_churn, users_by_level_churn,
+)
 from churnflow.plans.sql import statement
 from churnflow.sources.workspace import new_folder
 
@@ -38,6 +41,31 @@ def _skewed_folder(spark, medium):
     return folder
 
 
+SPLITTING = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16KB",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16KB",
+}
+
+
+@pytest.mark.parametrize("job", [attach_user_features, churned_so_far, enrich_events, label_churn])
+def test_events_of_a_heavy_account_are_split(spark, medium, job):
+    folder = _skewed_folder(spark, medium)
+    before = {k: spark.conf.get(k, None) for k in SPLITTING}
+    try:
+        for k, v in SPLITTING.items():
+            spark.conf.set(k, v)
+        got = job(spark, folder)
+        got.collect()
+        assert "skew=true" in got._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert compare(got, folder, statement(job.__name__)) == []
+
+
 def test_heavy_account_results_match_statements(spark, medium):
     folder = _skewed_folder(spark, medium)
     for name, fn in [("build_user_features", build_user_features), ("enrich_events", enrich_events),
