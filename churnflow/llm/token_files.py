@@ -33,24 +33,47 @@ _KEPT_PIECES = 600_000
 
 
 class _Encoder:
-    """Encodes texts piece by piece. The first pieces met are remembered, up to a fixed number."""
+    """Encodes texts piece by piece. The first pieces met are remembered, up to a fixed number.
+
+    A piece has one blank before it unless it begins its text. Its key is the
+    piece without that blank, or, at the beginning of a text, with a blank added.
+    """
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a Spark task has one core
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.line_end = self.tokenizer.encode("\n", add_special_tokens=False).ids
         self.place: dict[str, int] = {}
         self.values, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
-    def _learn(self, pieces: list[str]) -> None:
+    def _encode_lines(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all pieces and the length of each, encoded as lines of one text,
+        which is faster than one by one; if line ends merge with pieces, one by one."""
+        text = "".join(piece + "\n" for piece in pieces)
+        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+        ends = np.flatnonzero(ids == self.line_end[0]) if len(self.line_end) == 1 else ()
+        if len(ends) != len(pieces):
+            return self._encode_each(pieces)
+        return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+
+    def _encode_each(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), np.int64, len(ids))
+
+    def _learn(self, keys: list[str]) -> None:
+        # Only words without white space can stand as lines.
+        words = [key for key in keys if key.isprintable() and key.rfind(" ") <= 0 and key != " "]
+        others = list(set(keys).difference(words)) if len(words) < len(keys) else []
         values, lengths = [self.values], []
-        for lo in range(0, len(pieces), 4000):
-            ids = [e.ids for e in self.tokenizer.encode_batch_fast(pieces[lo : lo + 4000], add_special_tokens=False)]
-            lengths += map(len, ids)
-            values.append(np.fromiter(chain.from_iterable(ids), np.uint32))
-        self.place.update(zip(pieces, range(len(self.place), len(self.place) + len(pieces))))
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
+        for group, encode in ((words, self._encode_lines), (others, self._encode_each)):
+            for lo in range(0, len(group), 20_000):
+                ids, own = encode([key[1:] if key[:1] == " " else " " + key for key in group[lo : lo + 20_000]])
+                values.append(ids)
+                lengths.append(own)
+        self.place.update(zip(chain(words, others), range(len(self.place), len(self.place) + len(keys))))
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.concatenate(lengths))])
         self.values = np.concatenate(values)
 
     def _forget(self, pieces: list[str]) -> None:
@@ -63,9 +86,11 @@ class _Encoder:
         """All ids in order, and the number of ids of each text."""
         pieces, counts = [], []
         for text in texts:
-            own = _CUT.split(text) if _WIDE_GAP.search(text) else text.split(" ")
-            pieces.append(own[0])
-            pieces += [" " + piece for piece in own[1:]]
+            own = text.split(" ")
+            if own != text.split() and _WIDE_GAP.search(text):
+                own = _CUT.split(text)
+            own[0] = " " + own[0]
+            pieces += own
             counts.append(len(own))
         new = list(set(pieces).difference(self.place))
         if new:
