@@ -33,3 +33,19 @@ def test_nothing_to_learn_from(spark):
     model = fit_quality(docs, docs.limit(0))
     assert rate_quality(docs, model).first()["top_probability"] > 0.9
     assert rate_quality(docs.limit(0), model).count() == 0
+
+
+def test_length_alone_does_not_lower_a_grade(spark):
+    rng = random.Random(8)
+    common = ["".join(rng.choice("abcdefghij") for _ in range(6)) for _ in range(4000)]
+    text = lambda n: [rng.choice(common) for _ in range(n)]
+    rows = []
+    for i in range(1500):  # made-up texts: one rude word makes a text toxic
+        grade = rng.choice([0, 2, 2])
+        rows.append((i, " ".join(text(rng.randint(20, 200)) + ["nastyword"] * (grade == 0)), grade))
+    model = fit_quality(*[spark.createDataFrame(rows, "doc_id long, text string, grade int")] * 2)
+    clean = [text(n) for n in (100, 5000, 50000, 200000)]
+    toxic = [[*t[: len(t) // 2], "nastyword", *t[len(t) // 2 :]] for t in clean]
+    held = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(clean + toxic)], "doc_id long, text string")
+    kept = {r.doc_id for r in rate_quality(held, model).where("top_probability >= 0.3").collect()}
+    assert kept == {0, 1, 2, 3}
