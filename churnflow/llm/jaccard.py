@@ -121,12 +121,14 @@ def _ceil_share(n, percent):
 def _least_shared(lo_a, hi_a, lo_b, hi_b, percent):
     """Leading tokens that sets of these sizes must share to be similar; 0: they can't be."""
 
-    def bound(small, large):
+    def bound(small, least, large):
         need = -(-percent * (small + large) // (100 + percent)) - _ceil_share(large, percent) + 1
-        return np.where(100 * small >= percent * large, np.maximum(need, 1), 1)
+        # Rounding can make a smaller size of the range need one token less than its end.
+        ranged = percent * (100 * small - percent * large) // (100 * (100 + percent)) + 1
+        return np.where(100 * small >= percent * large, np.maximum(np.where(least == large, need, ranged), 1), 1)
 
     fits = (100 * hi_a >= percent * lo_b) & (100 * hi_b >= percent * lo_a)
-    return np.where(fits, np.minimum(bound(lo_a, hi_b), bound(lo_b, hi_a)), 0)
+    return np.where(fits, np.minimum(bound(lo_a, lo_b, hi_b), bound(lo_b, lo_a, hi_a)), 0)
 
 
 def _leading(k: int, percent: int, shared):

@@ -1,8 +1,11 @@
 """Similarity groups against a brute-force comparison of all pairs."""
 
 import random
+from itertools import product
 
-from churnflow.llm.jaccard import similar_groups
+import numpy as np
+
+from churnflow.llm.jaccard import _least_shared, similar_groups
 
 
 def brute_force(rows, k=5, percent=80):
@@ -57,3 +60,22 @@ def test_repeated_rows_and_no_rows(spark):
     docs = spark.createDataFrame([(3, "a b c"), (3, "a b c"), (1, "a b c"), (2, None)], "doc_id long, text string")
     assert sorted(map(tuple, similar_groups(docs).collect())) == [(1, 1, 1), (2, 0, 2), (3, 1, 1), (3, 1, 1)]
     assert similar_groups(docs.limit(0)).collect() == []
+
+
+def test_groups_need_no_more_shared_tokens_than_any_two_of_their_sets():
+    def need(a, b, percent):
+        small, large = sorted((a, b))
+        if 100 * small < percent * large:
+            return None
+        overlap = next(o for o in range(small + 1) if 100 * o >= percent * (small + large - o))
+        return max(1, overlap - -(-percent * large // 100) + 1)
+
+    ranges = [(lo, lo + more) for lo in range(1, 45) for more in (0, 1, 2, 5)]
+    assert ((17, 17), (19, 20)) in set(product(ranges, ranges))
+    for percent in (50, 80, 90):
+        exact = {(a, b): need(a, b, percent) for a in range(1, 51) for b in range(1, 51)}
+        pairs = list(product(ranges, ranges))
+        least = _least_shared(*np.array([(*a, *b) for a, b in pairs]).T, percent)
+        for (a, b), found in zip(pairs, least):
+            wanted = [n for x in range(a[0], a[1] + 1) for y in range(b[0], b[1] + 1) if (n := exact[x, y])]
+            assert 0 < found <= min(wanted) if wanted else found >= 0, (percent, a, b)
