@@ -7,13 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnflow.llm.clusters import cluster_vectors
 from churnflow.llm.jaccard import similar_groups
+from churnflow.llm.languages import fit_languages, identify_languages
 from churnflow.llm.leaks import find_leaks
 from churnflow.llm.licenses import find_licenses
 from churnflow.llm.mixing import mix_sources
 from churnflow.llm.nearest import nearest_vectors
 from churnflow.llm.passages import repeated_passages
 from churnflow.llm.quality import fit_quality, rate_quality
+from churnflow.llm.ranking import rank_documents
 from churnflow.llm.token_files import read_token_files, write_token_files
 from churnflow.llm.url_rules import judge_urls
 from churnflow.sources.workspace import new_folder
@@ -102,3 +105,21 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of 50 words or more that an earlier document has as well."""
     return repeated_passages(table(spark, data_dir, "documents"), words=50)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, learned from three quarters of the labelled ones; the rest is held out for tests."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = fit_languages(docs.where(~held_out))
+    return identify_languages(docs.select("doc_id", "text"), model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, by their words."""
+    return rank_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), k=20)
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's cluster among 40, with the spread of its cluster and of all."""
+    return cluster_vectors(table(spark, data_dir, "embeddings"), clusters=40, rounds=5)
