@@ -4,16 +4,22 @@ The event table has two partition columns: the UTC day of the event and the load
 that brought it. Every writer (batch append, stream, repair) overwrites only
 folders of its own load, so writers never disturb each other, and a load that is
 written again replaces itself. Readers see the event columns and the day.
+
+Loads of a day can be merged (``churnflow.sources.compaction``). A merge adds a
+load of its own and then a record of the loads it holds; from then on readers
+skip those. Their folders stay, so nothing disappears under a running reader, and
+a micro-batch that is written again into such a folder adds nothing.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterable
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from churnflow.functions import partition_date
@@ -21,6 +27,13 @@ from churnflow.schema import EVENT_COLUMNS, LOAD_COLUMN, PARTITION_COLUMN, STORE
 
 #: Folder name that Spark gives to a NULL partition value.
 NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+#: Folder of the merge records, hidden from scans of the table.
+MERGES = "_merges"
+MERGE_SCHEMA = "number long, merged_as string, part_date string, load_id string"
+#: Loads that hold merged ones; without a record they are remains of a merge that was stopped.
+MERGED_LOAD = "^merged-[0-9a-f]{32}$"
+#: Stands between load and day in the names of loads that a repair moved.
+MOVED = "from"
 
 
 def to_storage_layout(df: DataFrame) -> DataFrame:
@@ -47,7 +60,7 @@ def create_event_table(
         f"CREATE TABLE IF NOT EXISTS {table} ({columns}) "
         f"USING parquet PARTITIONED BY ({PARTITION_COLUMN}, {LOAD_COLUMN}) LOCATION '{location}'"
     )
-    spark.catalog.recoverPartitions(table)
+    sync_catalog(spark, table)
 
 
 def write_load(df: DataFrame, location: str, load_id: str, table: str | None = None) -> None:
@@ -83,14 +96,66 @@ def _register(spark: SparkSession, table: str, location: str, load_id: str) -> N
             raise
         return  # a load without rows has no folders
     days = {unquote(re.search(f"/{PARTITION_COLUMN}=([^/]*)/", name)[1]) for name in files}
-    specs = " ".join(
-        f"PARTITION ({PARTITION_COLUMN}={'NULL' if day == NO_DAY else repr(day)}, {LOAD_COLUMN}='{load_id}')"
-        for day in sorted(days)
-    )
-    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {specs}")
+    merged, _ = merged_loads(spark, location)
+    new = sorted((day, load_id) for day in days if (day, load_id) not in merged)
+    if new:
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(map(_partition, new))}")
+    spark.catalog.refreshTable(table)
+
+
+def _partition(folder: tuple[str, str]) -> str:
+    """SQL for the partition of a day's folder name and a load."""
+    day, load_id = folder
+    return f"PARTITION ({PARTITION_COLUMN}={'NULL' if day == NO_DAY else repr(day)}, {LOAD_COLUMN}='{load_id}')"
+
+
+def sync_catalog(spark: SparkSession, table: str) -> None:
+    """Let the catalog know exactly the folders that readers should see."""
+    spark.catalog.recoverPartitions(table)
+    merged, valid = merged_loads(spark, table_location(spark, table))
+    known = [re.search(f"{PARTITION_COLUMN}=(.*)/{LOAD_COLUMN}=(.*)", r[0]) for r in spark.sql(f"SHOW PARTITIONS {table}").collect()]
+    folders = [(NO_DAY if m[1] == "null" else unquote(m[1]), unquote(m[2])) for m in known]
+    hidden = [f for f in folders if f in merged or (re.match(MERGED_LOAD, f[1]) and f[1] not in valid)]
+    if hidden:
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(map(_partition, hidden))}")
     spark.catalog.refreshTable(table)
 
 
+def merge_records(spark: SparkSession, location: str) -> list[Row]:
+    """All merge records of the table at ``location``: one for each merged folder."""
+    try:
+        return spark.read.schema(MERGE_SCHEMA).parquet(f"{location.rstrip('/')}/{MERGES}/*").collect()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+
+
+def merged_loads(spark: SparkSession, location: str) -> tuple[set[tuple[str, str]], set[str]]:
+    """The ``(day, load)`` folders that readers skip, and the merged loads that they read instead.
+
+    Of two merges that ran at once and hold the same folder, the one with the
+    smaller number and name counts, and so does nothing built on the other.
+    """
+    merges: dict[tuple[int, str], set[tuple[str, str]]] = {}
+    for r in merge_records(spark, location):
+        merges.setdefault((r["number"], r["merged_as"]), set()).add((r[PARTITION_COLUMN] or NO_DAY, r[LOAD_COLUMN]))
+    skipped: set[tuple[str, str]] = set()
+    valid: set[str] = set()
+    for (_, name), folders in sorted(merges.items()):
+        if not folders & skipped and all(load in valid or not re.match(MERGED_LOAD, load) for _, load in folders):
+            skipped |= folders
+            valid.add(name)
+    return skipped, valid
+
+
+def in_folders(folders: Iterable[tuple[str, str]]) -> Column:
+    """Rows of the given ``(day, load)`` folders. The condition uses partition columns
+    alone, so that Spark opens no other folder."""
+    names = ", ".join(f"'{day}/{load}'" for day, load in sorted(folders))
+    return F.expr(f"concat(coalesce({PARTITION_COLUMN}, '{NO_DAY}'), '/', coalesce({LOAD_COLUMN}, '')) in ({names or 'null'})")
+
+
 def append_events(
     df: DataFrame, table: str, files_per_day: int | None = None, load_id: str | None = None
 ) -> None:
@@ -129,8 +194,13 @@ def read_event_path(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _read_loads(spark: SparkSession, path: str) -> DataFrame:
+    """Rows with their load, without what merged loads hold already."""
     spark.catalog.refreshByPath(path)
-    return spark.read.schema(STORED_SCHEMA).parquet(path)
+    skipped, valid = merged_loads(spark, path)
+    events = spark.read.schema(STORED_SCHEMA).parquet(path)
+    load = F.coalesce(LOAD_COLUMN, F.lit(""))
+    events = events.where(~load.rlike(MERGED_LOAD) | load.isin(sorted(valid)))
+    return events.where(~in_folders(skipped)) if skipped else events
 
 
 def save_table(df: DataFrame, table: str, location: str | None = None) -> DataFrame:
@@ -176,10 +246,8 @@ def repair_partition_dates(spark: SparkSession, table: str) -> list[str | None]:
     )
     if not folders:
         return []
-    # Made of partition columns alone, so that Spark reads only the folders named.
-    folder = F.concat_ws("/", F.coalesce(PARTITION_COLUMN, F.lit(NO_DAY)), LOAD_COLUMN)
-    touched = events.where(folder.isin([f"{r[PARTITION_COLUMN] or NO_DAY}/{r[LOAD_COLUMN]}" for r in folders]))
-    origin = F.concat_ws("-", LOAD_COLUMN, F.lit("from"), F.coalesce(PARTITION_COLUMN, F.lit("none")))
+    touched = events.where(in_folders((r[PARTITION_COLUMN] or NO_DAY, r[LOAD_COLUMN]) for r in folders))
+    origin = F.concat_ws("-", LOAD_COLUMN, F.lit(MOVED), F.coalesce(PARTITION_COLUMN, F.lit("none")))
     moved = touched.where(~filed).select(*EVENT_COLUMNS, right_day.alias(PARTITION_COLUMN), origin.alias(LOAD_COLUMN))
     _replace_folders(moved, location)
     # Spark writes all new files before it exchanges the folders it reads here.
@@ -189,6 +257,5 @@ def repair_partition_dates(spark: SparkSession, table: str) -> list[str | None]:
         if not row["filed"]:
             day = f"{PARTITION_COLUMN}={row[PARTITION_COLUMN] or NO_DAY}"
             nothing.write.mode("overwrite").parquet(f"{location.rstrip('/')}/{day}/{LOAD_COLUMN}={row[LOAD_COLUMN]}")
-    spark.catalog.recoverPartitions(table)
-    spark.catalog.refreshTable(table)
+    sync_catalog(spark, table)
     return sorted({r[PARTITION_COLUMN] for r in folders}, key=lambda day: (day is not None, day or ""))
