@@ -91,6 +91,62 @@ def _daily_page_mean(i: int, zero_days: bool) -> Column:
     return F.coalesce(mean.cast("double"), F.lit(0.0))
 
 
+def merge_session_days(sd: DataFrame, pages: list[str] = FEATURE_PAGES) -> DataFrame:
+    """One row per user, day and session from several that each cover a part of its events."""
+    sums = ["_len_sum", "_len_n", *[f"_n{i}" for i in range(len(pages))]]
+    most = ["end_ts", "_max_item", "_churn", "_last", "_gender", "_registration"]
+    return sd.groupBy(*SESSION_DAY_KEYS).agg(
+        F.min("start_ts").alias("start_ts"),
+        *[F.max(c).alias(c) for c in most],
+        *[F.sum(c).alias(c) for c in sums],
+    )
+
+
+def period_totals(ud: DataFrame, keys: list[str], pages: list[str] = FEATURE_PAGES) -> DataFrame:
+    """User-days added up by ``keys``: all that the features of a user over any period need."""
+    return ud.groupBy(*keys).agg(
+        F.max("_gender").alias("_gender"),
+        F.max("_last").alias("_last"),
+        F.max("_last_ts").alias("_last_ts"),
+        F.max("_registration").alias("_registration"),
+        F.max("_churn").alias("_churn"),
+        F.min(F.when(F.col("_churn") == 1, F.col("date"))).alias("_left"),
+        F.count(F.lit(1)).alias("_days"),
+        F.sum("_len_sum").alias("_len_sum"),
+        F.sum("_len_n").alias("_len_n"),
+        F.sum("_day_max_item").alias("_items"),
+        F.sum("_day_sessions").alias("_sessions"),
+        F.sum("_day_mean_dur").alias("_duration"),
+        *[F.sum(f"_n{i}").alias(f"_n{i}") for i in range(len(pages))],
+        *[F.count_if(F.col(f"_n{i}") > 0).alias(f"_d{i}") for i in range(len(pages))],
+    )
+
+
+def merge_periods(totals: DataFrame, keys: list[str], pages: list[str] = FEATURE_PAGES) -> DataFrame:
+    """Totals of several periods as those of one period that spans them."""
+    sums = ["_days", "_len_sum", "_len_n", "_items", "_sessions", "_duration", *[f"_{k}{i}" for k in "nd" for i in range(len(pages))]]
+    most = ["_gender", "_last", "_last_ts", "_registration", "_churn"]
+    return totals.groupBy(*keys).agg(*[F.max(c).alias(c) for c in most], *[F.sum(c).alias(c) for c in sums])
+
+
+def features_of(totals: DataFrame, keys: list[str], pages: list[str] = FEATURE_PAGES, zero_days: bool = False) -> DataFrame:
+    """The feature columns of :func:`user_features` from the totals of a period."""
+    mean = lambda total: F.col(total) / F.col("_days")
+    page = lambda i: mean(f"_n{i}") if zero_days else F.coalesce(F.try_divide(F.col(f"_n{i}"), F.col(f"_d{i}")), F.lit(0.0))
+    return totals.select(
+        *keys,
+        F.col("_gender").alias("gender"),
+        F.col("_last.level").alias("last_level"),
+        days_between(F.col("_last_ts"), F.col("_registration")).alias("registered_days"),
+        F.col("_churn").cast("double").alias("label"),
+        F.coalesce(F.try_divide(F.col("_len_sum"), F.col("_len_n")), F.lit(0.0)).alias("avg_length"),
+        mean("_items").alias("avg_daily_session"),
+        mean("_sessions").alias("avg_daily_sess_cnt"),
+        mean("_duration").alias("avg_daily_sess_dur"),
+        *[page(i).alias(page_column(p)) for i, p in enumerate(pages)],
+    )
+
+
 def user_features(
     ev: DataFrame, pages: list[str] = FEATURE_PAGES, zero_days: bool = False
 ) -> DataFrame:
@@ -104,19 +160,12 @@ def user_features(
     that page (over all active days with ``zero_days``), 0 if never visited.
     The input is not deduplicated; apply :func:`dedup_events` first if needed.
     """
-    pages = check_feature_pages(pages)
-    ud = user_days(session_days(ev, pages), pages)
-    return ud.groupBy("userid").agg(
-        F.max("_gender").alias("gender"),
-        F.max("_last").getField("level").alias("last_level"),
-        days_between(F.max("_last_ts"), F.max("_registration")).alias("registered_days"),
-        F.max("_churn").cast("double").alias("label"),
-        F.coalesce(F.sum("_len_sum") / F.sum("_len_n"), F.lit(0.0)).alias("avg_length"),
-        F.avg("_day_max_item").alias("avg_daily_session"),
-        F.avg("_day_sessions").alias("avg_daily_sess_cnt"),
-        F.avg("_day_mean_dur").alias("avg_daily_sess_dur"),
-        *[_daily_page_mean(i, zero_days).alias(page_column(p)) for i, p in enumerate(pages)],
-    )
+    return features_of_sessions(session_days(ev, check_feature_pages(pages)), pages, zero_days)
+
+
+def features_of_sessions(sd: DataFrame, pages: list[str] = FEATURE_PAGES, zero_days: bool = False) -> DataFrame:
+    """:func:`user_features` from one row per user, day and session."""
+    return features_of(period_totals(user_days(sd, pages), ["userid"], pages), ["userid"], pages, zero_days)
 
 
 def avg_length(ev: DataFrame) -> DataFrame:

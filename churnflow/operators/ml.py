@@ -169,7 +169,8 @@ def churn_pipeline(train: DataFrame, classifier) -> Pipeline:
 def in_fixed_layout(train: DataFrame) -> DataFrame:
     """The training users in partitions that depend on the data alone. Trees draw
     their samples by partition, so the same users then give the same model."""
-    return train.repartition(4 + train.count() // 250_000, KEY).sortWithinPartitions(KEY)
+    others = [c for c in train.columns if c != KEY]
+    return train.repartition(4 + train.count() // 250_000, KEY).sortWithinPartitions(KEY, *others)
 
 
 def fit(train: DataFrame, classifier) -> PipelineModel:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from churnflow.operators import features as feat
 from churnflow.operators.events import clean_events
+from churnflow.operators.snapshots import snapshot_features
 from churnflow.plans.inputs import cleaned_events, feature_pages
 from churnflow.schema import FEATURE_PAGES
 from churnflow.sources.table import read_event_path, read_event_table, save_table
@@ -49,6 +52,15 @@ def build_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+#: Mondays on which users' features are kept as training data.
+SNAPSHOT_DATES = [date(2025, 10, 13) + timedelta(weeks=i) for i in range(8)]
+
+
+def snapshot_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users' features as of eight Mondays, labelled by whether they cancelled in the next 30 days."""
+    return snapshot_features(cleaned_events(spark, data_dir), SNAPSHOT_DATES, feature_pages(spark, data_dir))
+
+
 def avg_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean track length per user."""
     return feat.avg_length(cleaned_events(spark, data_dir))

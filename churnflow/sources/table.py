@@ -203,6 +203,24 @@ def _read_loads(spark: SparkSession, path: str) -> DataFrame:
     return events.where(~in_folders(skipped)) if skipped else events
 
 
+def load_family(load_id: str) -> str:
+    """The load that brought the rows of a load: its own name, or for rows that a repair moved, the name they came from."""
+    return re.sub(f"(-{MOVED}-([0-9]+|none))+$", "", load_id)
+
+
+def written_loads(spark: SparkSession, path: str) -> list[str]:
+    """Names of all loads as they were written, merged or not, without those that hold merged ones."""
+    spark.catalog.refreshByPath(path)
+    loads = spark.read.schema(STORED_SCHEMA).parquet(path).select(LOAD_COLUMN).distinct().collect()
+    return sorted(r[0] for r in loads if r[0] and not re.match(MERGED_LOAD, load_family(r[0])))
+
+
+def read_written_loads(spark: SparkSession, path: str, loads: list[str]) -> DataFrame:
+    """Rows of the given loads, from their own folders."""
+    events = spark.read.schema(STORED_SCHEMA).parquet(path)
+    return events.where(F.col(LOAD_COLUMN).isin(loads)).select(*TABLE_COLUMNS)
+
+
 def save_table(df: DataFrame, table: str, location: str | None = None) -> DataFrame:
     """Overwrite a saved Parquet table (e.g. the feature table) and return a scan of it.
 
