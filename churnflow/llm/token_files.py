@@ -11,29 +11,38 @@ less than zero stand for NULL.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import uuid
 import zlib
-from itertools import chain
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnflow.llm.words import slices
+
 _NO_ID = -(1 << 63)
 #: A single blank between two other characters: no token reaches across its left side.
 _CUT = re.compile(r"(?<=\S) (?=\S)")
-#: A text without these is cut at every blank.
-_WIDE_GAP = re.compile(r"^ | $| \s|\s ")
-_KEPT_PIECES = 600_000
+#: Texts without these are cut at every blank.
+_WIDE_GAP = r"^ | $| [\s\p{Z}\x0b\x1c-\x1f\x85]|[\s\p{Z}\x0b\x1c-\x1f\x85] "
+#: Pieces remembered between slices of text; beyond that, all are forgotten.
+_KEPT_PIECES = 500_000
+#: Byte-level vocabularies write these bytes as the characters of the same number, and all others as those from 256 on.
+_VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_HIDDEN = [byte for byte in range(256) if byte not in _VISIBLE]
+_WRITTEN = dict(zip(_HIDDEN, range(256, 512)))
 
 
 class _Encoder:
-    """Encodes texts piece by piece. The first pieces met are remembered, up to a fixed number.
+    """Encodes texts piece by piece, each different piece of a slice of text once.
 
     A piece has one blank before it unless it begins its text. Its key is the
     piece without that blank, or, at the beginning of a text, with a blank added.
@@ -45,64 +54,90 @@ class _Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a Spark task has one core
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.line_end = self.tokenizer.encode("\n", add_special_tokens=False).ids
+        parts = json.loads(tokenizer_json)
+        before = parts.get("pre_tokenizer") or {}
+        # A blank and letters then make one unit of the model, which needs no further preparation.
+        self.takes_words = (
+            parts["model"].get("type") == "BPE"
+            and not parts.get("normalizer")
+            and (before.get("type"), before.get("add_prefix_space"), before.get("use_regex", True)) == ("ByteLevel", False, True)
+            and not any(token["content"].strip().isalpha() for token in parts.get("added_tokens", []))
+        )
+        self.marks = {mark: self.tokenizer.encode(mark, add_special_tokens=False).ids for mark in ",."}
         self.place: dict[str, int] = {}
         self.values, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
-    def _encode_lines(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all pieces and the length of each, encoded as lines of one text,
+    def _encode_words(self, words: list[str]) -> list[list[int]]:
+        """Ids of words that have only letters, with a blank before each."""
+        blank, model = chr(_WRITTEN[32]), self.tokenizer.model
+        written = [word if word.isascii() else word.encode().decode("latin-1").translate(_WRITTEN) for word in words]
+        return [[token.id for token in model.tokenize(blank + word)] for word in written]
+
+    def _encode_lines(self, pieces: list[str]) -> list[list[int]]:
+        """Ids of pieces without white space inside, encoded as lines of one text,
         which is faster than one by one; if line ends merge with pieces, one by one."""
         text = "".join(piece + "\n" for piece in pieces)
-        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
-        ends = np.flatnonzero(ids == self.line_end[0]) if len(self.line_end) == 1 else ()
+        ids = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        ends = [i for i, token in enumerate(ids) if token == self.line_end[0]] if len(self.line_end) == 1 else []
         if len(ends) != len(pieces):
             return self._encode_each(pieces)
-        return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+        return [ids[a + 1 : b] for a, b in zip([-1, *ends], ends)]
 
-    def _encode_each(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        return np.fromiter(chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), np.int64, len(ids))
+    def _encode_each(self, pieces: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
 
     def _learn(self, keys: list[str]) -> None:
-        # Only words without white space can stand as lines.
-        words = [key for key in keys if key.isprintable() and key.rfind(" ") <= 0 and key != " "]
-        others = list(set(keys).difference(words)) if len(words) < len(keys) else []
-        values, lengths = [self.values], []
-        for group, encode in ((words, self._encode_lines), (others, self._encode_each)):
+        """Encode new pieces, each by the quickest way that fits it, and remember them."""
+        groups = []
+        if self.takes_words:
+            words = [key for key in keys if key.isalpha()]
+            ended = [key for key in keys if key[-1:] in self.marks and key[:-1].isalpha()]
+            stems = list({key[:-1] for key in ended}.difference(words))
+            ids = self._encode_words(words + stems)
+            known = dict(zip(words + stems, ids))
+            groups = [(words, ids[: len(words)]), (ended, [known[key[:-1]] + self.marks[key[-1]] for key in ended])]
+            keys = list(set(keys).difference(words, ended))
+        # Only pieces without white space can stand as lines.
+        lines = [key for key in keys if key.isprintable() and key.rfind(" ") <= 0 and key != " "]
+        each = list(set(keys).difference(lines))
+        for group, encode in ((lines, self._encode_lines), (each, self._encode_each)):
             for lo in range(0, len(group), 20_000):
-                ids, own = encode([key[1:] if key[:1] == " " else " " + key for key in group[lo : lo + 20_000]])
-                values.append(ids)
-                lengths.append(own)
-        self.place.update(zip(chain(words, others), range(len(self.place), len(self.place) + len(keys))))
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.concatenate(lengths))])
-        self.values = np.concatenate(values)
-
-    def _forget(self, pieces: list[str]) -> None:
-        for piece in pieces:
-            del self.place[piece]
-        self.ends = self.ends[: len(self.place) + 1]
-        self.values = self.values[: self.ends[-1]]
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+                some = group[lo : lo + 20_000]
+                groups.append((some, encode([key[1:] if key[:1] == " " else " " + key for key in some])))
+        ids = list(chain.from_iterable(ids for _, ids in groups))
+        self.place.update(zip(chain.from_iterable(group for group, _ in groups), count(len(self.place))))
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)))])
+        self.values = np.concatenate([self.values, np.fromiter(chain.from_iterable(ids), np.uint32)])
+
+    def _places(self, keys: list[str]) -> np.ndarray:
+        places = list(map(self.place.get, keys))
+        if None in places:
+            self._learn(list(dict.fromkeys(key for key, place in zip(keys, places) if place is None)))
+            places = list(map(self.place.get, keys))
+        return np.array(places, np.int64)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and the number of ids of each text."""
-        pieces, counts = [], []
-        for text in texts:
-            own = text.split(" ")
-            if own != text.split() and _WIDE_GAP.search(text):
-                own = _CUT.split(text)
-            own[0] = " " + own[0]
-            pieces += own
-            counts.append(len(own))
-        new = list(set(pieces).difference(self.place))
-        if new:
-            self._learn(new)
-        at = np.fromiter(map(self.place.__getitem__, pieces), np.int64, len(pieces))
+        if len(self.place) > _KEPT_PIECES:
+            self.place, self.values, self.ends = {}, self.values[:0], self.ends[:1]
+        pieces = pc.split_pattern(texts, " ")
+        wide = np.flatnonzero(pc.match_substring_regex(texts, _WIDE_GAP))
+        if len(wide):
+            cut = pa.array([_CUT.split(text) for text in texts.take(pa.array(wide)).to_pylist()], pieces.type)
+            row = np.arange(len(texts))
+            row[wide] = len(texts) + np.arange(len(wide))
+            pieces = pa.concat_arrays([pieces, cut]).take(pa.array(row))
+        last = np.cumsum(pc.list_value_length(pieces), dtype=np.int64)
+        first = np.concatenate([[0], last[:-1]])
+        pieces = pieces.flatten()
+        begins = self._places([" " + piece for piece in pieces.take(pa.array(first)).to_pylist()])
+        different = pieces.dictionary_encode()
+        at = self._places(different.dictionary.to_numpy(zero_copy_only=False).tolist())[different.indices]
+        at[first] = begins
         lengths = self.ends[at + 1] - self.ends[at]
         total = np.concatenate([[0], np.cumsum(lengths)])
         ids = self.values[np.repeat(self.ends[at] - total[:-1], lengths) + np.arange(total[-1])]
-        if len(self.place) > _KEPT_PIECES:
-            self._forget(new)
-        last = np.cumsum(counts, dtype=np.int64)
-        return ids, total[last] - total[last - np.array(counts, np.int64)]
+        return ids, total[last] - total[first]
 
 
 _ENCODERS: dict[int, _Encoder] = {}
@@ -136,14 +171,13 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, folder: str, end_id:
         ids, ends, total = [], [np.zeros(1, np.int64)], 0
         with store.open_output_stream(f"{root}/{name}.ids") as out:
             for batch in batches:
-                for lo in range(0, len(batch), 256):
-                    few = batch.slice(lo, 256)
-                    found, counts = encoder.encode(few.column(1).to_pylist())
+                for lo, hi, texts in slices(batch.column(1)):
+                    found, counts = encoder.encode(texts)
                     last = np.cumsum(counts)
                     out.write(np.insert(found, last, end_id).astype(width).tobytes())
                     ends.append(total + last + np.arange(1, len(last) + 1))
                     total = int(ends[-1][-1])
-                    ids.append(few.column(0).fill_null(_NO_ID).to_numpy())
+                    ids.append(batch.column(0).slice(lo, hi - lo).fill_null(_NO_ID).to_numpy())
         with store.open_output_stream(f"{root}/{name}.docs") as out:
             out.write(np.concatenate([*ids, *ends]).astype("<i8").tobytes())
         count = sum(map(len, ids))
