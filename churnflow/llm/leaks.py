@@ -123,7 +123,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, k: int = 5, coverage: float =
 
     hits = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_runs(k, shared), shape)
     seeds = hits.select(F.col("id").alias("doc_id"), "text", "gram", F.col("place").alias("d")).join(
-        wanted.select(F.col("id").alias("item_id"), "gram", F.col("place").alias("i"), "words"), "gram"
+        wanted.select(F.col("id").alias("item_id"), F.col("text").alias("item_text"), "gram", F.col("place").alias("i"), "words"), "gram"
     )
-    pairs = seeds.groupBy("doc_id", "text", "item_id", "words").agg(F.collect_set(F.struct("d", "i")).alias("seeds"))
+    pairs = seeds.groupBy("doc_id", "text", "item_id", "item_text", "words").agg(F.collect_set(F.struct("d", "i")).alias("seeds"))
     return pairs.select("doc_id", "item_id", "words", "seeds").mapInArrow(_tile(k, coverage), "doc_id long, item_id long, coverage double, tiles array<struct<doc_word:int,item_word:int,words:int>>")

@@ -75,7 +75,9 @@ def find_licenses(docs: DataFrame, share: float = 0.6, id_col: str = "doc_id", t
     licence = ["template", "label", "exact", "size"]
     lines = votes.groupBy(*document, *licence, "diagonal").agg(F.count("template").alias("votes"), F.min("place").alias("first"), F.max("place").alias("last"))
     order = Window.partitionBy("row", "template").orderBy("first", "diagonal")
-    apart = F.col("exact") | (F.abs(F.col("diagonal") - F.lag("diagonal").over(order)) > 3) | (F.col("first") - F.lag("last").over(order) > K + 3)
+    shift = F.abs(F.col("diagonal") - F.lag("diagonal").over(order))
+    # Diagonals a whole text apart are two copies in a row.
+    apart = F.col("exact") | (shift > 3) | (shift >= F.col("size")) | (F.col("first") - F.lag("last").over(order) > K + 3)
     lines = lines.withColumn("span", F.sum(F.coalesce(apart, F.lit(True)).cast("int")).over(order))
     spans = lines.groupBy(*document, *licence, "span").agg(F.sum("votes").alias("votes"), F.min("first").alias("first"), F.max("last").alias("last"))
     found = F.least(F.lit(1.0), F.col("votes") / (F.col("size") - K + 1))

@@ -1,11 +1,13 @@
 """Approximate nearest neighbours by inner product, with an adaptive dimension scan.
 
 Vectors are dealt into lists around centres. A query looks into the lists with
-the nearest centres. There, vectors are compared a block of dimensions at a
-time after a random rotation, which spreads every vector's length evenly over
-the dimensions; so a partial distance tells the whole one within known bounds.
-Candidates that are too far by that test are given up early. Those that remain
-are scored exactly, in double precision, on the original vectors.
+the nearest centres, first into the nearest one: the distance of the k-th vector
+found there is its bound for all others. In each list, vectors are compared a block
+of dimensions at a time after a random rotation, which spreads every vector's length
+evenly over the dimensions; so a partial distance tells the whole one within known
+errors. Candidates that are too far by that test are given up early, and nearer ones
+tighten the bound. Those that remain are scored exactly, in double precision, on the
+original vectors.
 
 An extra dimension makes all vectors equally long, and the nearest of them are
 then those with the largest inner product.
@@ -23,8 +25,10 @@ from churnflow.llm.storage import stored
 _SAMPLE = 20_000
 _BLOCK = 4096
 _STEP = 16
+#: Candidates compared before the bound is tightened.
+_ROWS = 512
 #: Standard errors by which a partial distance must exceed the bound; larger finds more.
-_DOUBT = 2.5
+_DOUBT = 1.25
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -48,27 +52,33 @@ def _centres(x: np.ndarray, lists: int) -> np.ndarray:
     return centres
 
 
-def scan(query: np.ndarray, vectors: np.ndarray, original: np.ndarray, raw: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rows and inner products of the ``k`` vectors nearest to a query, as far as the tests keep them.
+def scan(query: np.ndarray, vectors: np.ndarray, original: np.ndarray, raw: np.ndarray, k: int, bound: float = np.inf) -> tuple[np.ndarray, np.ndarray, int]:
+    """Rows and inner products of the ``k`` vectors nearest to a query, as far as the tests keep them,
+    and how many candidates were given up before their last dimensions.
 
     ``query`` and ``vectors`` are lengthened and rotated, ``raw`` and
-    ``original`` are the vectors as given.
+    ``original`` are the vectors as given. ``bound`` is a squared distance that
+    ``k`` vectors elsewhere are known to keep.
     """
-    score = lambda rows: (original[rows] * raw).sum(1)
-    rows = np.arange(min(2 * k, len(vectors)))
-    near = score(rows)
-    if len(vectors) > len(rows):
-        bound = np.sort(((vectors[rows] - query) ** 2).sum(1))[k - 1]
-        left, partial, width = np.arange(len(rows), len(vectors)), 0.0, vectors.shape[1]
+    rows, far, width, given_up = np.zeros(0, np.int64), np.zeros(0), vectors.shape[1], 0
+    for first in range(0, len(vectors), _ROWS):
+        left = np.arange(first, min(first + _ROWS, len(vectors)))
+        partial = np.zeros(len(left))
         for lo in range(0, width, _STEP):
             partial = partial + ((vectors[left, lo : lo + _STEP] - query[lo : lo + _STEP]) ** 2).sum(1)
             seen = min(lo + _STEP, width)
             doubt = 1 + _DOUBT / np.sqrt(seen) if seen < width else 1 + 1e-9
             kept = partial * (width / seen) <= bound * doubt**2
+            given_up += len(left) - int(kept.sum()) if seen < width else 0
             left, partial = left[kept], partial[kept]
-        rows, near = np.concatenate([rows, left]), np.concatenate([near, score(left)])
-    best = np.argsort(-near, kind="stable")[:k]
-    return rows[best], near[best]
+        rows, far = np.concatenate([rows, left]), np.concatenate([far, partial])
+        if len(rows) >= k:
+            bound = min(bound, np.partition(far, k - 1)[k - 1])
+            near = far <= bound * (1 + 1e-9)
+            rows, far = rows[near], far[near]
+    score = (original[rows] * raw).sum(1)
+    best = np.argsort(-score, kind="stable")[:k]
+    return rows[best], score[best], given_up
 
 
 def _search(k: int, rotation: np.ndarray, longest: float):
@@ -96,8 +106,11 @@ def _search(k: int, rotation: np.ndarray, longest: float):
                     names, original = np.concatenate(ids), np.concatenate(vectors)
                     turned = turn(original, longest)
                 asked = np.hstack([some, np.zeros((len(some), 1))]) @ rotation
-                for q, raw, query in zip(own, some, asked):
-                    rows, near = scan(query, turned, original, raw, k)
+                # A k-th inner product known from another list, as the distance of lengthened vectors.
+                known = batch.column(5).slice(lo, hi - lo).fill_null(-np.inf).to_numpy(zero_copy_only=False)
+                bounds = (some**2).sum(1) + longest**2 - 2 * known
+                for q, raw, query, bound in zip(own, some, asked, bounds):
+                    rows, near, _ = scan(query, turned, original, raw, k, bound)
                     out.append((np.full(len(rows), q), names[rows], near))
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], names=["query", "found", "score"])
@@ -105,7 +118,7 @@ def _search(k: int, rotation: np.ndarray, longest: float):
     return run
 
 
-def nearest_vectors(vectors: DataFrame, is_query: str, k: int = 20, probed: float = 0.75, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
+def nearest_vectors(vectors: DataFrame, is_query: str, k: int = 20, probed: float = 0.8, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """The ``k`` nearest rows of each query row: (query_id, rank, vec_id, score).
 
     ``is_query`` is an SQL condition on ``vec_id``; every row but the query's
@@ -147,20 +160,29 @@ def nearest_vectors(vectors: DataFrame, is_query: str, k: int = 20, probed: floa
             yield pa.RecordBatch.from_arrays([pa.array(far.argmin(1)), pa.array(np.zeros(len(x), np.int64)), *batch.columns[:2]], names=["list", "asks", "key", "v"])
             asks = np.flatnonzero(np.asarray(batch.column(2)))
             near = (centres**2).sum(1)[None, :] - 2 * np.hstack([x[asks], np.zeros((len(asks), 1))]) @ centres.T
-            near = np.argpartition(near, probes - 1, axis=1)[:, :probes]
+            near = np.argsort(near, axis=1, kind="stable")[:, :probes]
+            turn = np.minimum(np.arange(probes), 1) + 1  # the nearest list, then all others
             for lo in range(0, len(asks), 500):
                 some = pa.array(np.repeat(asks[lo : lo + 500], probes))
-                yield pa.RecordBatch.from_arrays([pa.array(near[lo : lo + 500].ravel()), pa.array(np.ones(len(some), np.int64)), batch.column(0).take(some), batch.column(1).take(some)], names=["list", "asks", "key", "v"])
+                yield pa.RecordBatch.from_arrays([pa.array(near[lo : lo + 500].ravel()), pa.array(np.resize(turn, len(some))), batch.column(0).take(some), batch.column(1).take(some)], names=["list", "asks", "key", "v"])
 
     dealt = stored(different.select("key", "v", F.coalesce("asks", F.lit(False)).alias("asks")).mapInArrow(deal, "list long, asks long, key long, v array<double>"), "lists")
     # A long list is cut into blocks; its queries look into each of them. One row per list.
     blocks = F.broadcast(dealt.where("asks = 0").groupBy("list").agg(F.ceil(F.count("*") / _BLOCK).alias("blocks")))
     block = F.when(F.col("asks") == 0, F.array(F.pmod("key", "blocks"))).otherwise(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     cells = dealt.join(blocks, "list").select("list", F.explode(block).alias("block"), "asks", "key", "v")
-    cells = cells.repartition("list", "block").sortWithinPartitions("list", "block", "asks")
-    found = cells.mapInArrow(_search(k + 1, rotation, longest), "query long, found long, score double")
+
+    def search(queries):
+        """Queries with a ``known`` k-th inner product, each in its list."""
+        both = cells.where("asks = 0").withColumn("known", F.lit(None).cast("double")).unionByName(queries)
+        both = both.repartition("list", "block").sortWithinPartitions("list", "block", "asks")
+        return both.mapInArrow(_search(k + 1, rotation, longest), "query long, found long, score double")
 
     best = lambda by, last: F.row_number().over(Window.partitionBy(by).orderBy(F.desc("score"), last))
+    first = stored(search(cells.where("asks = 1").withColumn("known", F.lit(None).cast("double"))), "nearest-lists")
+    known = first.withColumn("n", best("query", "found")).where(F.col("n") == k + 1).select(F.col("query").alias("key"), F.col("score").alias("known"))
+    found = first.union(search(cells.where("asks = 2").join(known, "key", "left").select("list", "block", "asks", "key", "v", "known")))
+
     found = found.withColumn("n", best("query", "found")).where(F.col("n") <= 4 * (k + 1)).drop("n")
     found = found.join(ids.withColumnRenamed("key", "found"), "found").withColumn("n", best("query", "vec_id")).where(F.col("n") <= k + 1)
     found = stored(found.select(F.col("query").alias("key"), "vec_id", "score"), "nearest")

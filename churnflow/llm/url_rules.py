@@ -75,6 +75,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", id_co
     rules = rules.select(_key(labels, F.col("path")).alias("key"), "host", "path", F.lit(None).cast("long").alias("page_id"), F.lit(0).alias("keys"), "verdict")
     # Host names have few labels, so this list is short however many rules there are.
     depths = [r[0] for r in rules.select(F.size(labels)).distinct().collect()]
+    longest = rules.agg(F.max(F.length("key"))).first()[0] or 1
 
     urls = pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).alias("url"))
     urls = urls.select("page_id", *(c.alias(n) for c, n in zip(host_and_path("url"), ("host", "path"))))
@@ -87,9 +88,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", id_co
     ranges = urls.union(rules).repartitionByRange(*order).sortWithinPartitions(*order).checkpoint()
     ranges = ranges.withColumn("part", F.spark_partition_id())
 
-    # Rules open at the start of a range are beginnings of its first key: a few for each range.
+    # Rules open at the start of a range are beginnings of its first key, no longer than any rule's: a few for each range.
     first = ranges.groupBy("part").agg(F.min("key").alias("first"))
-    begun = first.select("part", F.explode(F.expr("transform(sequence(1, length(first)), n -> left(first, n))")).alias("key"))
+    begun = first.select("part", F.explode(F.expr(f"transform(sequence(1, greatest(1, least(length(first), {longest}))), n -> left(first, n))")).alias("key"))
     carried: dict[int, list[tuple]] = {}
     for row in begun.join(rules, "key").select("part", "key", "host", "path", "verdict").collect():
         carried.setdefault(row[0], []).append(tuple(row[1:]))

@@ -31,3 +31,10 @@ def test_reordered_passages_are_caught_and_clean_texts_left(spark):
     found = find_leaks(docs, items).collect()
     assert sorted((r.doc_id, r.item_id, r.coverage) for r in found) == sorted(want)
     assert find_leaks(docs, items.limit(0)).count() == 0 == find_leaks(docs.limit(0), items).count()
+
+
+def test_different_texts_under_one_item_id_are_not_mixed(spark):
+    one, two = [[f"{name}{i}" for i in range(20)] for name in "ab"]
+    items = spark.createDataFrame([(1, " ".join(one)), (1, " ".join(two))], "item_id long, text string")
+    docs = spark.createDataFrame([(1, " ".join(one[:5] + ["x"] + two[:5])), (2, " ".join(two[:11]))], "doc_id long, text string")
+    assert [(r.doc_id, r.coverage) for r in find_leaks(docs, items).collect()] == [(2, 0.55)]

@@ -30,3 +30,9 @@ def test_changed_licence_texts_are_found(spark):
     got = {r.doc_id: r for r in find_licenses(docs).collect()}
     assert got[1].labels == "mit" and got[1].base_labels == "" and 0.6 <= got[1].score < 1 and got[1].spans[0].first_word == 1
     assert got[2].labels == "" and got[3].labels == "all-rights-reserved"
+
+
+def test_a_short_text_twice_in_a_row_is_found(spark):
+    docs = spark.createDataFrame([(1, "All rights reserved. All rights reserved."), (2, "All rights reserved.")], "doc_id long, text string")
+    twice, once = sorted(find_licenses(docs).collect(), key=lambda r: -r.doc_id)[::-1]
+    assert twice.labels == once.labels != "" and twice.score == once.score == 1.0

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from churnflow.llm.nearest import nearest_vectors
+from churnflow.llm.nearest import _lengthen, nearest_vectors, scan
 
 
 def brute_force(rows, k):
@@ -37,3 +37,18 @@ def test_few_or_no_vectors(spark):
     got = sorted(map(tuple, nearest_vectors(vectors, "vec_id = 0").collect()))
     assert got == [(0, 1, 2, 2.0), (0, 2, 1, 0.5)]
     assert nearest_vectors(vectors.limit(0), "vec_id = 0").count() == 0
+
+
+def test_most_candidates_are_given_up_early():
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(3000, 64)) + 0.8 * rng.normal(size=(30, 64))[rng.integers(0, 30, 3000)]
+    longest = np.sqrt((x**2).sum(1).max())
+    turn = np.linalg.qr(rng.normal(size=(65, 65)))[0]
+    vectors, early, found = _lengthen(x, longest) @ turn, 0, 0
+    for q in range(50):
+        score = x @ x[q]
+        best = np.argsort(-score)[:20]
+        bound = (x[q] ** 2).sum() + longest**2 - 2 * score[best[-1]]
+        rows, _, given_up = scan(np.append(x[q], 0) @ turn, vectors, x, x[q], 20, bound)
+        early, found = early + given_up, found + len(set(rows) & set(best))
+    assert early > 0.5 * 50 * len(x) and found >= 0.95 * 50 * 20

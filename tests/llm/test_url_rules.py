@@ -30,3 +30,9 @@ def test_same_verdicts_as_testing_every_rule(spark):
     assert text(map(tuple, found)) == text((i, *brute_force(u, rules)) for i, u in rows)
     assert judge_urls(pages.limit(0), rule_rows).count() == 0
     assert {r.verdict for r in judge_urls(pages, rule_rows.limit(0)).collect()} == {"allow"}
+
+
+def test_very_long_paths(spark):
+    pages = spark.createDataFrame([(1, "http://a.org/" + "x" * 200_000), (2, "http://a.org/es/")], "page_id long, url string")
+    rules = spark.createDataFrame([("org", "/x", "block")], "host string, path string, verdict string")
+    assert {(r.page_id, r.verdict) for r in judge_urls(pages, rules).collect()} == {(1, "block"), (2, "allow")}
