@@ -23,10 +23,12 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near copies."""
-    groups = similar_groups(docs)
-    others = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(stored(others, "near-copies"), "doc_id", "left_anti").select(*docs.columns)
+    """Keeps the first document of each group of near copies. Rows are told apart by
+    numbers of their own, since ids may be missing or repeated."""
+    rows = stored(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered-rows")
+    groups = similar_groups(rows, id_col="row_number")
+    others = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("row_number"))
+    return rows.join(stored(others, "near-copies"), "row_number", "left_anti").select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
