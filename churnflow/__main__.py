@@ -3,6 +3,8 @@
     python -m churnflow features --events events --table user_features
     python -m churnflow train --events events --table user_features --model hdfs:///models/churn
     python -m churnflow score --events events --model hdfs:///models/churn --table churn_scores
+    python -m churnflow refresh --events events --history hdfs:///feature-history --table user_features
+    python -m churnflow compact --table events
     python -m churnflow land --servers broker:9092 --topic listen-events \\
         --target hdfs:///events --checkpoint hdfs:///checkpoints/events
 
@@ -43,12 +45,22 @@ def _parser() -> argparse.ArgumentParser:
     score.add_argument("--table", required=True, help="scores table to replace")
     score.add_argument("--location")
 
+    refresh = jobs.add_parser("refresh", help="bring the feature table up to date with newly landed events")
+    refresh.add_argument("--events", required=True)
+    refresh.add_argument("--history", required=True, help="folder of what earlier refreshes counted")
+    refresh.add_argument("--table", required=True)
+    refresh.add_argument("--location")
+
+    compact = jobs.add_parser("compact", help="merge the small files of each day of the event table")
+    compact.add_argument("--table", required=True)
+
     land = jobs.add_parser("land", help="land the event topic in the day-partitioned event table")
     land.add_argument("--servers", required=True)
     land.add_argument("--topic", required=True)
     land.add_argument("--target", required=True)
     land.add_argument("--checkpoint", required=True)
     land.add_argument("--table", help="catalog name to create over the target")
+    land.add_argument("--starting-offsets", default="earliest", help="where a new stream begins: earliest, latest or JSON offsets")
     land.add_argument("--max-offsets", type=int, default=200)
     land.add_argument("--trigger", default="20 seconds", help="processing-time trigger interval")
     return parser
@@ -69,11 +81,19 @@ def main(argv: list[str] | None = None) -> None:
         from churnflow.plans.modeling import score_users_job
 
         score_users_job(spark, args.events, args.model, args.table, args.location)
+    elif args.job == "refresh":
+        from churnflow.plans.refresh import refresh_feature_table
+
+        refresh_feature_table(spark, args.events, args.history, args.table, args.location)
+    elif args.job == "compact":
+        from churnflow.sources.compaction import compact_event_table
+
+        compact_event_table(spark, args.table)
     else:
         from churnflow.sources.topic import read_event_topic
         from churnflow.streaming.ingest import ingest_stream
 
-        raw = read_event_topic(spark, args.servers, args.topic, max_offsets=args.max_offsets)
+        raw = read_event_topic(spark, args.servers, args.topic, args.starting_offsets, args.max_offsets)
         query = ingest_stream(
             raw, args.target, args.checkpoint, {"processingTime": args.trigger}, table=args.table
         )

@@ -117,6 +117,7 @@ def period_totals(ud: DataFrame, keys: list[str], pages: list[str] = FEATURE_PAG
         F.sum("_day_max_item").alias("_items"),
         F.sum("_day_sessions").alias("_sessions"),
         F.sum("_day_mean_dur").alias("_duration"),
+        F.count("_day_mean_dur").alias("_timed"),
         *[F.sum(f"_n{i}").alias(f"_n{i}") for i in range(len(pages))],
         *[F.count_if(F.col(f"_n{i}") > 0).alias(f"_d{i}") for i in range(len(pages))],
     )
@@ -124,7 +125,7 @@ def period_totals(ud: DataFrame, keys: list[str], pages: list[str] = FEATURE_PAG
 
 def merge_periods(totals: DataFrame, keys: list[str], pages: list[str] = FEATURE_PAGES) -> DataFrame:
     """Totals of several periods as those of one period that spans them."""
-    sums = ["_days", "_len_sum", "_len_n", "_items", "_sessions", "_duration", *[f"_{k}{i}" for k in "nd" for i in range(len(pages))]]
+    sums = ["_days", "_len_sum", "_len_n", "_items", "_sessions", "_duration", "_timed", *[f"_{k}{i}" for k in "nd" for i in range(len(pages))]]
     most = ["_gender", "_last", "_last_ts", "_registration", "_churn"]
     return totals.groupBy(*keys).agg(*[F.max(c).alias(c) for c in most], *[F.sum(c).alias(c) for c in sums])
 
@@ -142,7 +143,7 @@ def features_of(totals: DataFrame, keys: list[str], pages: list[str] = FEATURE_P
         F.coalesce(F.try_divide(F.col("_len_sum"), F.col("_len_n")), F.lit(0.0)).alias("avg_length"),
         mean("_items").alias("avg_daily_session"),
         mean("_sessions").alias("avg_daily_sess_cnt"),
-        mean("_duration").alias("avg_daily_sess_dur"),
+        F.try_divide(F.col("_duration"), F.col("_timed")).alias("avg_daily_sess_dur"),
         *[page(i).alias(page_column(p)) for i, p in enumerate(pages)],
     )
 

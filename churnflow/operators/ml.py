@@ -281,7 +281,7 @@ def _cross_validate(train: DataFrame, classifier, grid, seed: int, parallelism:
         seed=seed,
         parallelism=parallelism,
     )
-    return cv.fit(train)
+    return cv.fit(in_fixed_layout(train))  # folds are drawn by partition too
 
 
 def tune_lr(

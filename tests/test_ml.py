@@ -113,3 +113,16 @@ def test_forest_does_not_depend_on_the_partition_layout(split):
     train, test = split
     runs = [ml.score_users(ml.train_rf(train.repartition(n)), test).select("userid", "probability") for n in (3, 8)]
     assert {tuple(r) for r in runs[0].collect()} == {tuple(r) for r in runs[1].collect()}
+
+
+def test_tuning_does_not_depend_on_the_layout(spark, medium):
+    from churnflow.operators.features import user_features
+    from churnflow.plans.inputs import cleaned_events
+
+    ft = user_features(cleaned_events(spark, medium)).cache()
+    found = []
+    for parts in (3, 7):
+        train, test = ml.split_users(ft.repartition(parts, "avg_length"))
+        model, row = ml.tune_rf(train, test, num_trees=(5,), max_depth=(3,))
+        found.append((row.first(), sorted(map(tuple, ml.score_users(model, test).collect()))))
+    assert found[0] == found[1]
