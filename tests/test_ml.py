@@ -60,6 +60,15 @@ def test_seeded_forest_is_reproducible(split):
     assert a == b
 
 
+def test_forest_remembers_places_and_stays_the_same(split):
+    train, test = split
+    forest = ml.random_forest(num_trees=5, max_depth=12)
+    assert forest.getCacheNodeIds()
+    walked = forest.copy({forest.cacheNodeIds: False})
+    got, want = (ml.score_users(ml.fit(train, f), test) for f in (forest, walked))
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
+
+
 def test_importances_are_named_from_vector_metadata(split):
     train, _ = split
     imp = ml.tree_importances(ml.train_rf(train), train).collect()
