@@ -11,6 +11,10 @@ Per pair of documents, the links that keep their order are chained; gaps cost, a
 each link continues the best chain that ends within the widest gap, which a Fenwick
 tree finds. A chain aligns a passage with its first occurrence. Last, the words next
 to both ends are compared, which gives the exact length.
+
+The first occurrence of a stretch may hold less of the passage than a later one. All
+windows of the wanted length that reach over an end of a run of linked stretches are
+therefore compared with each other, and each is linked to its own first occurrence.
 """
 
 from __future__ import annotations
@@ -46,9 +50,14 @@ def _sliding(values: np.ndarray, pick, width: int, ahead: bool) -> np.ndarray:
     return values
 
 
+def _steps(length: int) -> list[int]:
+    """Where the runs of ``_K`` words begin that together make up ``length`` words."""
+    return [*range(0, length - _K, _K), length - _K]
+
+
 def _seeds(length: int):
     """Seeds with their places and the hash of the ``length`` words from there on, if the text has as many."""
-    steps = [*range(0, length - _K, _K), length - _K]
+    steps = _steps(length)
 
     def run(batches):
         for batch in batches:
@@ -157,12 +166,28 @@ def _distinct(found: list[tuple]) -> list[tuple]:
     return kept
 
 
-def _align(least: int):
+def _run_ends(links: np.ndarray, length: int) -> np.ndarray:
+    """First and last places of the stretches of ``length`` words that touch each other along one source."""
+    links = links[links[:, 2] == length]
+    shift = links[:, 0] - links[:, 1]
+    by = np.lexsort((links[:, 0], shift))
+    at, shift = links[by, 0], shift[by]
+    new = np.ones(len(at) + 1, bool)
+    new[1:-1] = (np.diff(shift) != 0) | (np.diff(at) > length)
+    return np.unique(np.concatenate([at[new[:-1]], at[new[1:]]]))
+
+
+def _align(least: int, length: int | None = None):
+    """Passages of linked texts; with ``length``, also the ends of runs of such stretches, as rows of 0 words."""
+
     def run(batches):
         for batch in batches:
             out = []
             for doc, source, links in zip(*(c.to_pylist() for c in batch.columns)):
-                found = chains(np.array([(x["at"], x["source_at"], x["words"]) for x in links]))
+                links = np.array([(x["at"], x["source_at"], x["words"]) for x in links])
+                found = chains(links)
+                if length:
+                    out += [(doc, int(place), 0, None, None, None, None) for place in _run_ends(links, length)]
                 for first, words, source_first, source_words, matched in _distinct([p for p in found if p[1] >= least]):
                     out.append((doc, first, words, source, source_first, source_words, matched))
             if out:
@@ -171,33 +196,72 @@ def _align(least: int):
     return run
 
 
-def _near(batches):
-    """The words before and after the asked places of each text, nearest first; NULL beyond its ends."""
-    for batch in batches:
-        for lo, hi, part in slices(batch.column(1)):
-            words, begin = word_hashes(part, ALPHANUMERIC)
-            asked = batch.column(2).slice(lo, hi - lo)
-            row = np.repeat(np.arange(hi - lo), np.diff(asked.offsets))
-            place = asked.flatten().to_numpy()
-            sides = []
-            for at in ((begin[row] + place)[:, None] - 1 - np.arange(_WINDOW), (begin[row] + place)[:, None] + np.arange(_WINDOW)):
-                inside = (at >= begin[row][:, None]) & (at < begin[row + 1][:, None])
-                values = words.view(np.int64)[np.where(inside, at, 0)] if len(words) else np.zeros(at.shape, np.int64)
-                ends = pa.array(np.arange(0, at.size + 1, _WINDOW, dtype=np.int32))
-                sides.append(pa.ListArray.from_arrays(ends, pa.array(values.ravel(), mask=~inside.ravel())))
-            yield pa.RecordBatch.from_arrays([batch.column(0).slice(lo, hi - lo).take(pa.array(row)), pa.array(place), *sides], names=["doc", "place", "before", "after"])
-
-
-def _with_whole_ends(found: DataFrame, texts: DataFrame) -> DataFrame:
+def _near(words: int, length: int):
+    """The words before and after the asked places of each text, nearest first; NULL beyond its ends.
+
+    For ends of runs, also the hashes of all windows of ``words`` words whose first
+    seed can be there, the last window first.
+    """
+    back = np.arange(max(words - length + 1, 0))
+
+    def run(batches):
+        for batch in batches:
+            for lo, hi, part in slices(batch.column(1)):
+                hashes, begin = word_hashes(part, ALPHANUMERIC)
+                asked = batch.column(2).slice(lo, hi - lo)
+                row = np.repeat(np.arange(hi - lo), np.diff(asked.offsets))
+                place = asked.flatten().to_numpy()
+                sides = []
+                for at in ((begin[row] + place)[:, None] - 1 - np.arange(_WINDOW), (begin[row] + place)[:, None] + np.arange(_WINDOW)):
+                    inside = (at >= begin[row][:, None]) & (at < begin[row + 1][:, None])
+                    values = hashes.view(np.int64)[np.where(inside, at, 0)] if len(hashes) else np.zeros(at.shape, np.int64)
+                    sides.append(_lists(values, inside, np.ones(len(row), bool)))
+                is_end = batch.column(3).slice(lo, hi - lo).flatten().to_numpy(zero_copy_only=False)
+                end_row = row[is_end]
+                start = place[is_end][:, None] - back
+                # Windows that an end shortly before gives already are left to it.
+                by = np.lexsort((place[is_end], end_row))
+                earlier = np.full(len(by), -1)
+                earlier[by[1:]] = np.where(np.diff(end_row[by]) == 0, place[is_end][by[:-1]], -1)
+                inside = (start > earlier[:, None]) & (start + words <= np.diff(begin)[end_row][:, None])
+                window = np.zeros(start.shape, U)
+                if inside.any():
+                    grams, first = shingle_hashes(hashes, begin, _K)
+                    at = (first[end_row][:, None] + start)[inside]
+                    whole = np.zeros(len(at), U)
+                    for step in _steps(words):
+                        whole = mix(whole * U(3) + grams[at + step])
+                    window[inside] = whole
+                sides.append(_lists(window.view(np.int64), inside, is_end))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(lo, hi - lo).take(pa.array(row)), pa.array(place), pa.array(is_end), *sides], names=["doc", "place", "run_end", "before", "after", "windows"])
+
+    return run
+
+
+def _lists(values: np.ndarray, valid: np.ndarray, filled: np.ndarray) -> pa.ListArray:
+    """Rows of a matrix as lists, in the places that are ``filled``; the others are empty."""
+    ends = np.concatenate([[0], np.cumsum(filled * values.shape[1])]).astype(np.int32)
+    return pa.ListArray.from_arrays(ends, pa.array(values.ravel(), mask=~valid.ravel()))
+
+
+def _surroundings(found: DataFrame, run_ends: DataFrame, texts: DataFrame, words: int, length: int) -> DataFrame:
+    """What :func:`_near` gives for both ends of all passages, in the text and its source, and for the ends of runs."""
+    at = lambda doc, place: F.struct(F.col(doc).alias("doc"), F.expr(place).alias("place"))
+    places = F.array(at("doc_id", "first_word"), at("doc_id", "first_word + words"), at("source_id", "source_first"), at("source_id", "source_first + source_words"))
+    # Different places only, so a source of many passages is asked no more than its length.
+    asked = found.select(F.explode(places).alias("at")).select("at.*", F.lit(False)).union(run_ends.select("doc_id", "first_word", F.lit(True))).toDF("doc", "place", "run_end").distinct()
+    asked = asked.groupBy("doc").agg(F.collect_list("place").alias("places"), F.collect_list("run_end").alias("run_ends"))
+    near = texts.join(asked, "doc").select("doc", "text", "places", "run_ends")
+    near = near.mapInArrow(_near(words, length), "doc long, place long, run_end boolean, before array<long>, after array<long>, windows array<long>")
+    return stored(near.dropDuplicates(["doc", "place", "run_end"]), "passage-ends")
+
+
+def _with_whole_ends(found: DataFrame, near: DataFrame) -> DataFrame:
     """Passages extended by the equal words next to them, which their seeds didn't reach."""
     end = lambda start, *places: F.struct(F.lit(start).alias("start"), *[p.alias(n) for p, n in zip(places, ("place", "source_place"))])
     first, last = ((F.col("first_word"), F.col("source_first")), (F.col("first_word") + F.col("words"), F.col("source_first") + F.col("source_words")))
     ends = found.select(*_NAMES, F.explode(F.array(end(True, *first), end(False, *last))).alias("end")).select(*_NAMES, "end.*")
-    # Different places only, so a source of many passages is asked no more than its length.
-    asked = ends.select(F.col("doc_id").alias("doc"), "place").union(ends.select("source_id", "source_place")).distinct()
-    asked = asked.groupBy("doc").agg(F.collect_list("place").alias("places"))
-    near = texts.join(asked, "doc").select("doc", "text", "places").mapInArrow(_near, "doc long, place long, before array<long>, after array<long>")
-    near = stored(near.dropDuplicates(["doc", "place"]), "passage-ends")
+    near = near.where("not run_end").select("doc", "place", "before", "after")
     words = F.when(F.col("start"), F.col("before")).otherwise(F.col("after"))
     here = ends.join(near.withColumnRenamed("doc", "doc_id"), ["doc_id", "place"]).select(*ends.columns, words.alias("own"))
     there = here.join(near.toDF("source_id", "source_place", "before", "after"), ["source_id", "source_place"])
@@ -208,7 +272,28 @@ def _with_whole_ends(found: DataFrame, texts: DataFrame) -> DataFrame:
     return sides.select(*[(F.col(n) + moved[n]).alias(n) if n in moved else F.col(n) for n in _NAMES])
 
 
+def _repeated_windows(near: DataFrame, words: int) -> DataFrame:
+    """Passages made of the windows at ends of runs that occur earlier at such an end, whole."""
+    windows = near.where("run_end").select("doc", "place", F.posexplode("windows").alias("back", "window")).where("window is not null")
+    here = windows.select("window", "doc", (F.col("place") - F.col("back")).alias("at"))
+    first = here.withColumn("source", F.min(F.struct("doc", "at")).over(Window.partitionBy("window")))
+    links = first.where(f"source.doc <> doc or source.at + {words} <= at")
+    link = F.struct("at", F.col("source.at").alias("source_at"), F.lit(words).alias("words"))
+    links = links.groupBy("doc", F.col("source.doc").alias("source_id")).agg(F.collect_set(link).alias("links"))
+    return links.mapInArrow(_align(words), _SCHEMA)
+
+
+def _with_uncovered(found: DataFrame, more: DataFrame) -> DataFrame:
+    """``found``, and those passages of ``more`` that are not inside one of them."""
+    both = found.withColumn("_more", F.lit(False)).unionByName(more.withColumn("_more", F.lit(True)))
+    end = F.col("first_word") + F.col("words")
+    before = Window.partitionBy("doc_id").orderBy("first_word", "_more").rowsBetween(Window.unboundedPreceding, 0)
+    both = both.withColumn("_end", F.max(F.when(~F.col("_more"), end)).over(before))
+    return both.where(~F.col("_more") | F.col("_end").isNull() | (end > F.col("_end"))).select(*_NAMES)
+
+
 _NAMES = ["doc_id", "first_word", "words", "source_id", "source_first", "source_words", "matched"]
+_SCHEMA = ", ".join(f"{n} long" for n in _NAMES)
 
 
 def repeated_passages(docs: DataFrame, words: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -216,9 +301,8 @@ def repeated_passages(docs: DataFrame, words: int = 50, id_col: str = "doc_id",
 
     Returns doc_id, first_word and words of the passage, the same of its first
     occurrence (source_id, source_first, source_words; smallest id, then place),
-    and how many words match. Places count from 0. An exact repeat of the wanted
-    length is missed only where an even earlier text shares all but 7 or fewer of so many words with
-    it. A shorter row only continues the one before it, as in a long run of one word. Where parts of that length occur in different earlier documents, each gives a row. A changed passage is
+    and how many words match. Places count from 0. Every exact repeat of the wanted
+    length is found. A shorter row only continues the one before it, as in a long run of one word. Where parts of that length occur in different earlier documents, each gives a row. A changed passage is
     missed if its unchanged parts are all more than 14 words shorter and first occur in
     different documents. A passage that repeats within a document is reported too. Words are letters and digits, whatever their case.
     Texts that are NULL or short and rows without an id have none; repeated rows
@@ -237,7 +321,10 @@ def repeated_passages(docs: DataFrame, words: int = 50, id_col: str = "doc_id",
     sources = F.array(F.struct("part.*", F.lit(_K).alias("words")), F.when(apart, F.struct("whole.*", F.lit(length).alias("words"))))
     links = first.select("doc", F.col("at").alias("place"), F.explode(sources).alias("source")).where("source is not null and (source.doc <> doc or source.at <> place)")
     links = links.groupBy("doc", F.col("source.doc").alias("source_id")).agg(F.collect_list(F.struct(F.col("place").alias("at"), F.col("source.at").alias("source_at"), "source.words")).alias("links"))
-    found = stored(links.mapInArrow(_align(least), ", ".join(f"{n} long" for n in _NAMES)), "passages")
+    found = stored(links.mapInArrow(_align(least, length), _SCHEMA), "passages")
+    run_ends, found = found.where("words = 0"), found.where("words > 0")
+    near = _surroundings(found, run_ends, texts, words, length)
     before = Window.partitionBy("doc_id", "source_id").orderBy("first_word").rowsBetween(Window.unboundedPreceding, -1)
-    found = _with_whole_ends(found, texts).withColumn("_end", F.max(F.col("first_word") + F.col("words")).over(before))
-    return found.where((F.col("words") >= words) | (F.col("first_word") <= F.col("_end"))).drop("_end")
+    found = _with_whole_ends(found, near).withColumn("_end", F.max(F.col("first_word") + F.col("words")).over(before))
+    found = found.where((F.col("words") >= words) | (F.col("first_word") <= F.col("_end"))).drop("_end")
+    return _with_uncovered(found, _repeated_windows(near, words))

@@ -85,6 +85,15 @@ def test_every_exact_repeat_of_the_wanted_length_and_none_shorter(spark):
     assert sum(map(len, want.values())) > 500 and all(want[d] <= covered[d] for d in want)
 
 
+def test_repeat_of_which_an_even_earlier_text_holds_almost_all(spark):
+    text = lambda name, n: [f"{name}{i}" for i in range(n)]
+    for seed in range(3):
+        passage = text(f"p{seed}x", 52)
+        rows = [text("a", 20) + passage[3:49] + text("b", 20), text("c", 30) + passage + text("d", 9), text("e", 5) + passage + text("f", 40), text("g", 70)]
+        docs = spark.createDataFrame([(i, " ".join(r)) for i, r in enumerate(rows, 1)], "doc_id long, text string")
+        assert [tuple(r) for r in repeated_passages(docs).collect()] == [(3, 5, 52, 2, 30, 52, 52)]
+
+
 def test_best_end_equals_a_plain_search():
     rng = random.Random(7)
     for _ in range(50):
