@@ -33,8 +33,8 @@ _NO_ID = -(1 << 63)
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 #: Texts without these are cut at every blank.
 _WIDE_GAP = r"^ | $| [\s\p{Z}\x0b\x1c-\x1f\x85]|[\s\p{Z}\x0b\x1c-\x1f\x85] "
-#: Pieces remembered between slices of text; beyond that, all are forgotten.
-_KEPT_PIECES = 500_000
+#: Pieces remembered between slices of text; beyond that, those that came only once are forgotten.
+_KEPT_PIECES = 200_000
 #: Byte-level vocabularies write these bytes as the characters of the same number, and all others as those from 256 on.
 _VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _HIDDEN = [byte for byte in range(256) if byte not in _VISIBLE]
@@ -66,6 +66,7 @@ class _Encoder:
         self.marks = {mark: self.tokenizer.encode(mark, add_special_tokens=False).ids for mark in ",."}
         self.place: dict[str, int] = {}
         self.values, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self.again = np.zeros(0, bool)
 
     def _encode_words(self, words: list[str]) -> list[list[int]]:
         """Ids of words that have only letters, with a blank before each."""
@@ -108,9 +109,30 @@ class _Encoder:
         self.place.update(zip(chain.from_iterable(group for group, _ in groups), count(len(self.place))))
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)))])
         self.values = np.concatenate([self.values, np.fromiter(chain.from_iterable(ids), np.uint32)])
+        self.again = np.concatenate([self.again, np.zeros(len(ids), bool)])
+
+    def _ids_of(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the pieces at these places, one after another, and where each piece begins (one more than pieces)."""
+        lengths = self.ends[at + 1] - self.ends[at]
+        total = np.concatenate([[0], np.cumsum(lengths)])
+        return self.values[np.repeat(self.ends[at] - total[:-1], lengths) + np.arange(total[-1])], total
+
+    def _forget(self) -> None:
+        """Keep the pieces that came again in a later slice, or none if even those are many.
+
+        Most different pieces of a large corpus come only once, and they would fill the memory.
+        """
+        kept = np.flatnonzero(self.again)
+        if len(kept) > _KEPT_PIECES // 2:
+            kept = kept[:0]
+        pieces = list(self.place)  # in the order of their places
+        self.values, self.ends = self._ids_of(kept)
+        self.place = {pieces[old]: new for new, old in enumerate(kept.tolist())}
+        self.again = np.zeros(len(kept), bool)
 
     def _places(self, keys: list[str]) -> np.ndarray:
         places = list(map(self.place.get, keys))
+        self.again[[place for place in places if place is not None]] = True
         if None in places:
             self._learn(list(dict.fromkeys(key for key, place in zip(keys, places) if place is None)))
             places = list(map(self.place.get, keys))
@@ -119,7 +141,7 @@ class _Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and the number of ids of each text."""
         if len(self.place) > _KEPT_PIECES:
-            self.place, self.values, self.ends = {}, self.values[:0], self.ends[:1]
+            self._forget()
         pieces = pc.split_pattern(texts, " ")
         wide = np.flatnonzero(pc.match_substring_regex(texts, _WIDE_GAP))
         if len(wide):
@@ -134,9 +156,7 @@ class _Encoder:
         different = pieces.dictionary_encode()
         at = self._places(different.dictionary.to_numpy(zero_copy_only=False).tolist())[different.indices]
         at[first] = begins
-        lengths = self.ends[at + 1] - self.ends[at]
-        total = np.concatenate([[0], np.cumsum(lengths)])
-        ids = self.values[np.repeat(self.ends[at] - total[:-1], lengths) + np.arange(total[-1])]
+        ids, total = self._ids_of(at)
         return ids, total[last] - total[first]
 
 

@@ -5,8 +5,10 @@ import random
 import struct
 import zlib
 
+import pyarrow as pa
 import pytest
 
+from churnflow.llm import token_files
 from churnflow.llm.token_files import read_token_files, write_token_files
 from churnflow.sources.workspace import new_folder
 
@@ -40,3 +42,17 @@ def test_no_documents(spark, tokenizer_json):
     folder = new_folder(spark, "token-test")
     write_token_files(spark.createDataFrame([], "doc_id long, text string"), tokenizer_json, folder)
     assert read_token_files(spark, folder).count() == 0
+
+
+def test_encoder_forgets_only_pieces_that_came_once(tokenizer_json, monkeypatch):
+    """The words are made up for the test."""
+    encoder = token_files._Encoder(tokenizer_json)
+    monkeypatch.setattr(token_files, "_KEPT_PIECES", 100)
+    for i in range(20):
+        text = "begin often " + " ".join(f"once{i}x{j}" for j in range(60)) + " often"
+        ids, counts = encoder.encode(pa.array([text, ""]))
+        assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids and counts.tolist() == [len(ids), 0]
+        assert len(encoder.place) <= 100 + 70
+        assert i == 0 or "often" in encoder.place
+    encoder._forget()
+    assert "often" in encoder.place and "once19x3" not in encoder.place
