@@ -1,5 +1,7 @@
 """Churn models: encoders, split, training laws, explanations and persistence."""
 
+import threading
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -135,3 +137,19 @@ def test_tuning_does_not_depend_on_the_layout(spark, medium):
         model, row = ml.tune_rf(train, test, num_trees=(5,), max_depth=(3,))
         found.append((row.first(), sorted(map(tuple, ml.score_users(model, test).collect()))))
     assert found[0] == found[1]
+
+
+def test_compared_models_are_fitted_side_by_side(spark, monkeypatch):
+    class AllStarted(Exception):
+        pass
+
+    together = threading.Barrier(3)
+
+    def fit(*_):
+        together.wait(20)
+        raise AllStarted
+
+    for name in ("train_lr", "train_rf", "train_gbt"):
+        monkeypatch.setattr(ml, name, fit)
+    with pytest.raises(AllStarted):
+        ml.compare_models(spark.range(1), spark.range(1))
