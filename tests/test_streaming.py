@@ -8,7 +8,7 @@ from churnflow.schema import EVENT_COLUMNS, EVENT_SCHEMA, TABLE_COLUMNS, TOPIC_R
 from churnflow.sources.table import (
     append_events, create_event_table, read_event_path, read_event_table, to_storage_layout,
 )
-from churnflow.sources.topic import decode_events, read_topic_archive
+from churnflow.sources.topic import archive_shares, decode_events, read_topic_archive
 from churnflow.sources.workspace import new_folder, unique_name
 from churnflow.streaming import ingest as st
 
@@ -45,6 +45,26 @@ def test_landing_resumes_without_loss_or_repeats(spark, small, batch_rows):
     assert landed.exceptAll(batch_rows).count() == 0 and batch_rows.exceptAll(landed).count() == 0
 
 
+def test_streams_share_an_archive(spark, small, batch_rows):
+    archive, target, cp = (new_folder(spark, n) for n in ("arch", "landed", "cp"))
+    setting = "spark.sql.streaming.checkpointFileManagerClass"
+    before = spark.conf.get(setting, None)
+    for part in _archive_parts(spark, small, 2):
+        _append(part, archive)
+        shares = archive_shares(spark, archive)
+        assert len(shares) == 4
+        with st.quick_local_progress(spark, archive):
+            streams = [
+                st.ingest_stream(read_topic_archive(spark, archive, 1, files=files), target, f"{cp}/{i}", {"availableNow": True})
+                for i, files in enumerate(shares)
+            ]
+            progress = [st.drain(stream) for stream in streams]
+        assert all(0 < sum(p["numInputRows"] for p in share) for share in progress)
+        assert all(p["numInputRows"] <= 200 for share in progress for p in share)
+    assert spark.conf.get(setting, None) == before
+    assert _same(read_event_path(spark, target).select(*TABLE_COLUMNS), batch_rows)
+
+
 def _same(left, right):
     return left.exceptAll(right).count() == 0 and right.exceptAll(left).count() == 0
 
